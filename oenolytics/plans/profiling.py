@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oenolytics.columns import PROFILED, QUALITY, RED, SAMPLE_COLUMNS, WHITE
 from oenolytics.functions.labels import clean_lab_code, is_train, threshold_label
-from oenolytics.operators import correlation, profile
+from oenolytics.operators import correlation, profile, sketches
 from oenolytics.plans.sql_parts import STACKED, TRAIN_PREDICATE
 from oenolytics.sources.tables import by_cohort, read_cohort, read_cohorts, stack_cohorts
 
@@ -245,3 +245,15 @@ SELECT cohort, replace(upper(trim(lab_code)), ' ', '-') AS lab, count(*) AS n
 FROM {STACKED} GROUP BY ALL
 """
 
+
+
+def approx_measurement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and 99th percentile of every measurement and the score, per cohort."""
+    return by_cohort(read_cohorts(spark, data_dir), lambda df: sketches.approx_quantiles(df, PROFILED))
+
+
+def approx_distinct_producers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct producers per cohort (nulls not counted)."""
+    return by_cohort(
+        read_cohorts(spark, data_dir), lambda df: sketches.approx_distinct(df, "producer_id", name="n_producers")
+    )

@@ -33,3 +33,32 @@ def test_profiling_matches_sql(spark, sf_mid, job, sql):
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
 def test_profiling_matches_sql_on_odd_rows(spark, sf_odd, job, sql):
     check_against_sql(job(spark, sf_odd), sql, sf_odd)
+
+
+def test_approx_quantiles_within_rank_error(spark, sf_mid):
+    import math
+    got = {(r["cohort"], r["column_name"]): r for r in P.approx_measurement_quantiles(spark, sf_mid).collect()}
+    assert len(got) == 24
+    for cohort, table in (("red", "wine_red"), ("white", "wine_white")):
+        df = spark.read.parquet(f"{sf_mid}/{table}.parquet")
+        for col in ("alcohol", "quality", "residual_sugar"):
+            values = sorted(float(r[0]) for r in df.select(col).dropna().collect())
+            row = got[(cohort, col)]
+            n = len(values)
+            assert row["n"] == n
+            prev = -math.inf
+            for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.99, "p99")):
+                v = row[name]
+                target = math.ceil(p * n)
+                lo = sum(1 for x in values if x < v) + 1
+                hi = sum(1 for x in values if x <= v)
+                assert lo - 0.001 * n <= target <= hi + 0.001 * n
+                assert v >= prev
+                prev = v
+
+
+def test_approx_distinct_producers_within_five_percent(spark, sf_mid):
+    got = {r["cohort"]: r["n_producers"] for r in P.approx_distinct_producers(spark, sf_mid).collect()}
+    for cohort, table in (("red", "wine_red"), ("white", "wine_white")):
+        exact = spark.read.parquet(f"{sf_mid}/{table}.parquet").select("producer_id").dropna().distinct().count()
+        assert abs(got[cohort] - exact) <= 0.05 * exact
