@@ -10,8 +10,23 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from oenolytics.columns import COHORT_TABLES, RED, WHITE
+from pyspark.sql.types import (
+    DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
+)
+
+from oenolytics.columns import COHORT_TABLES, MEASUREMENTS, QUALITY, RED, WHITE
+
+# Declared schema of a cohort table, used where a reader must not infer it (streams).
+SAMPLE_SCHEMA = StructType([
+    StructField("sample_id", LongType()),
+    StructField("producer_id", LongType()),
+    StructField("lab_code", StringType()),
+    StructField("vintage", IntegerType()),
+    StructField("measured_at", TimestampNTZType()),
+    StructField("received_at", TimestampNTZType()),
+    *(StructField(m, DoubleType()) for m in MEASUREMENTS),
+    StructField(QUALITY, IntegerType()),
+])
 
 
 def table_path(data_dir: str, name: str) -> str:
