@@ -65,6 +65,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing folder."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of a folder (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm
@@ -81,5 +89,6 @@ __all__ = [
     "fresh_dir",
     "to_local_path",
     "path_exists",
+    "is_dir",
     "list_dirs",
 ]

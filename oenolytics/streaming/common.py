@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from oenolytics.session import is_dir
 from oenolytics.sources import snapshots
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files under ``path`` as a stream, in file order, with a declared schema."""
+    """Parquet files of a table as a stream, in file order, with a declared schema.
+
+    ``path`` is a table folder whose files arrive over time, or a single
+    Parquet file, which is read through its folder with a file-name filter.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not is_dir(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
