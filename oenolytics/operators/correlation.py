@@ -8,6 +8,10 @@ the co-moments come from the ``regr_*`` aggregates and the ratio from
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,25 +39,79 @@ def target_correlations(df: DataFrame, cols: list[str], target: str) -> DataFram
     return df.agg(F.array(*entries).alias("_e")).select(F.explode("_e").alias("_e")).select("_e.*")
 
 
+def _partial_moments(cols: list[str], shift: list[float]):
+    """Per-partition moment matrices of centred columns, in long form (one row per ordered pair)."""
+    k = len(cols)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = sx = sxx = sxy = None
+        lo = np.full((k, k), np.inf)
+        hi = np.full((k, k), -np.inf)
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype="float64", na_value=np.nan) - np.asarray(shift)
+            present = ~np.isnan(x)
+            m = present.astype("float64")
+            x0 = np.where(present, x, 0.0)
+            parts = (m.T @ m, x0.T @ m, (x0 * x0).T @ m, x0.T @ x0)
+            if n is None:
+                n, sx, sxx, sxy = parts
+            else:
+                n, sx, sxx, sxy = n + parts[0], sx + parts[1], sxx + parts[2], sxy + parts[3]
+            for b in range(k):
+                both = present & present[:, [b]]
+                lo[:, b] = np.minimum(lo[:, b], np.where(both, x, np.inf).min(axis=0, initial=np.inf))
+                hi[:, b] = np.maximum(hi[:, b], np.where(both, x, -np.inf).max(axis=0, initial=-np.inf))
+        if n is None:
+            return
+        a_idx, b_idx = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+        a_idx, b_idx = a_idx.ravel(), b_idx.ravel()
+        yield pd.DataFrame({
+            "a": a_idx.astype("int32"), "b": b_idx.astype("int32"),
+            "n": n.ravel().astype("int64"),
+            "sx": sx.ravel(), "sy": sx.T.ravel(), "sxx": sxx.ravel(), "syy": sxx.T.ravel(), "sxy": sxy.ravel(),
+            "min_x": lo.ravel(), "max_x": hi.ravel(), "min_y": lo.T.ravel(), "max_y": hi.T.ravel(),
+        })
+
+    return run
+
+
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Every ordered pair of columns: col_a, col_b, n_pairs, corr.
 
-    Each unordered pair is aggregated once, in a single scan, and read out in
-    both orders, so corr(a, b) equals corr(b, a) exactly and the diagonal is
-    exactly 1.0 (or null).
+    A first aggregate finds each column's mean; each task then builds the
+    k×k moment matrices of its rows, centred on those means (pairwise
+    counts, sums, squares, cross products, and the range of each side), as
+    one dense product per Arrow batch. Spark adds the partial matrices per
+    pair. Centring keeps the sums exact enough for columns whose spread is
+    tiny next to their mean (density); a side whose range is a single value
+    is constant and gives null. Each entry is computed once for both orders,
+    so corr(a, b) equals corr(b, a) and the diagonal is exactly 1.0 (or null).
     """
-    aggs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            aggs += [pair_count(a, b).alias(f"n_{i}_{j}"), pearson(a, b).alias(f"r_{i}_{j}")]
-    wide = df.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            entries.append(
-                F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                         F.col(f"n_{lo}_{hi}").alias("n_pairs"), F.col(f"r_{lo}_{hi}").alias("corr"))
-            )
-    return wide.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    shift = [float(means[c]) if means[c] is not None else 0.0 for c in cols]
+    schema = ("a int, b int, n bigint, sx double, sy double, sxx double, syy double, sxy double, "
+              "min_x double, max_x double, min_y double, max_y double")
+    parts = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).mapInPandas(_partial_moments(cols, shift), schema)
+    total = parts.groupBy("a", "b").agg(
+        F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in ("sx", "sy", "sxx", "syy", "sxy")],
+        F.min("min_x").alias("min_x"), F.max("max_x").alias("max_x"),
+        F.min("min_y").alias("min_y"), F.max("max_y").alias("max_y"),
+    )
+    n = F.col("n").cast("double")
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    varies = (F.col("n") >= 2) & (F.col("min_x") < F.col("max_x")) & (F.col("min_y") < F.col("max_y"))
+    r = F.least(F.greatest(cov / F.sqrt(vx * vy), F.lit(-1.0)), F.lit(1.0))
+    # The upper triangle is computed once and read out in both orders.
+    upper = F.least("a", "b") == F.col("a")
+    names = F.array(*[F.lit(c) for c in cols])
+    corr = F.when(varies, F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(r))
+    tri = total.filter(upper).select("a", "b", "n", corr.alias("corr"))
+    both = tri.unionByName(
+        tri.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "corr")
+    )
+    return both.select(
+        F.element_at(names, F.col("a") + 1).alias("col_a"), F.element_at(names, F.col("b") + 1).alias("col_b"),
+        F.col("n").alias("n_pairs"), "corr",
+    )

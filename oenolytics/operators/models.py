@@ -89,7 +89,15 @@ def learning_frame(
 
 
 def persist(df: DataFrame) -> DataFrame:
-    """Keep a frame that several fits share; spills to disk rather than failing."""
+    """Keep a frame that several fits share; spills to disk rather than failing.
+
+    A frame with fewer partitions than the cluster has task slots is spread
+    out first, so every training pass (one per optimizer step or tree level)
+    uses all executors; a frame that is already wide keeps its partitioning.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(slots)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 

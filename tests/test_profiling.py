@@ -62,3 +62,22 @@ def test_approx_distinct_producers_within_five_percent(spark, sf_mid):
     for cohort, table in (("red", "wine_red"), ("white", "wine_white")):
         exact = spark.read.parquet(f"{sf_mid}/{table}.parquet").select("producer_id").dropna().distinct().count()
         assert abs(got[cohort] - exact) <= 0.05 * exact
+
+
+def test_correlation_matrix_edge_cases_against_numpy(spark):
+    import math
+    import numpy as np
+    from oenolytics.operators.correlation import correlation_matrix
+    rows = [(1.0, 5.0, 0.99), (2.0, 5.0, None), (None, 5.0, 0.991), (4.0, 5.0, 0.9931), (5.0, 5.0, 0.9925)]
+    df = spark.createDataFrame(rows, "x double, c double, d double")
+    got = {(r["col_a"], r["col_b"]): (r["n_pairs"], r["corr"]) for r in correlation_matrix(df, ["x", "c", "d"]).collect()}
+    assert len(got) == 9
+    assert got[("c", "x")] == (4, None) and got[("c", "c")] == (5, None)
+    assert got[("x", "x")] == (4, 1.0)
+    xs = [(a, b) for a, _, b in rows if a is not None and b is not None]
+    expected = float(np.corrcoef([p[0] for p in xs], [p[1] for p in xs])[0, 1])
+    assert got[("x", "d")][0] == 3
+    assert math.isclose(got[("x", "d")][1], expected, rel_tol=1e-12)
+    assert got[("d", "x")] == got[("x", "d")]
+    single = spark.createDataFrame([(1.0, 2.0)], "x double, y double")
+    assert {r["corr"] for r in correlation_matrix(single, ["x", "y"]).collect()} == {None}
