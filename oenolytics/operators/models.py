@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from oenolytics.columns import PROFILED
 from oenolytics.functions.labels import split_side
 from oenolytics.operators.features import assemble, complete_rows
+from oenolytics.operators.partitioning import spread
 
 SEED = 2018
 
@@ -95,10 +96,7 @@ def persist(df: DataFrame) -> DataFrame:
     out first, so every training pass (one per optimizer step or tree level)
     uses all executors; a frame that is already wide keeps its partitioning.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        df = df.repartition(slots)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return spread(df).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def side_counts(frame: DataFrame) -> dict[tuple[str, float], int]:

@@ -1,0 +1,19 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame over all task slots when it has fewer partitions than slots.
+
+    Small files (one Parquet row group) scan as a single partition, which
+    leaves CPU-heavy per-row work (line parsing, model training) on one core.
+    A frame that already has enough partitions, as any large input does, is
+    returned unchanged, so this never adds a shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -64,8 +64,9 @@ def infer_schema(classified: DataFrame) -> DataFrame:
     'bigint' within 64 bits, else 'double' when all are decimal numbers, else
     'string'; a column with no non-empty field is 'string'.
     """
-    data = classified.filter(F.col("kind").isin(X.GOOD, X.BAD) & (F.size("fields") == X.N_FIELDS))
-    cells = data.select("cohort", F.posexplode("fields").alias("pos", "f"))
+    data = classified.filter(F.col("kind").isin(X.GOOD, X.BAD) & (X.field_count(F.col("line")) == X.N_FIELDS))
+    cells = data.select("cohort", F.posexplode(F.split("line", ";", -1)).alias("pos", "raw"))
+    cells = cells.select("cohort", "pos", X.unquote(F.col("raw")).alias("f"))
     f = F.col("f")
     empty = f == ""
     whole = f.rlike(X.INTEGER_PATTERN)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from oenolytics.functions import export as X
+from oenolytics.operators.partitioning import spread
 from oenolytics.sources.tables import table_path
 
 LINES_SCHEMA = StructType([
@@ -28,34 +29,25 @@ def read_lines(spark: SparkSession, data_dir: str, name: str = "sample_lines") -
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    """Every line with its kind (blank, header, good, bad), failing rule and parsed values.
+    """Every line with its cohort, cleaned text (``line``), ``kind`` and ``reason``.
 
-    Added columns: ``cohort``, ``kind``, ``reason`` (null unless bad), ``fields``
-    (cleaned field texts) and ``nums`` (field values as doubles).
+    ``kind`` is blank, header, good or bad; ``reason`` is the first rule a bad
+    line breaks (null otherwise). Parsing is CPU-bound, so a narrow input is
+    spread over all task slots first.
     """
-    line = X.clean_line("value")
-    flds = X.fields(line)
-    staged = lines.select(
-        "*",
-        X.cohort_of("source_file").alias("cohort"),
-        X.is_blank(line).alias("_blank"),
-        flds.alias("fields"),
+    staged = spread(lines).select(
+        "*", X.cohort_of("source_file").alias("cohort"), X.clean_line("value").alias("line")
     )
-    header = X.is_header(F.col("fields"))
-    reason = X.problem(F.col("fields"))
-    kind = (
-        F.when(F.col("_blank"), F.lit(X.BLANK))
-        .when(header, F.lit(X.HEADER))
-        .when(reason.isNull(), F.lit(X.GOOD))
-        .otherwise(F.lit(X.BAD))
-    )
-    data_line = ~F.col("_blank") & ~header
-    return staged.select(
-        *lines.columns, "cohort", kind.alias("kind"),
-        F.when(data_line, reason).alias("reason"), "fields", X.values(F.col("fields")).alias("nums"),
+    line = F.col("line")
+    # The reason is computed once and read twice (for the kind and as a column).
+    with_reason = staged.select("*", X.reason_of(line).alias("_reason"))
+    return with_reason.select(
+        *staged.columns,
+        X.kind_of(line, F.col("_reason")).alias("kind"),
+        F.when(~line.rlike(X.BLANK_LINE_PATTERN) & ~line.rlike(X.HEADER_LINE_PATTERN), F.col("_reason")).alias("reason"),
     )
 
 
 def good_rows(classified: DataFrame, keep: list[str]) -> DataFrame:
     """Typed sample rows of the good lines: kept columns, 11 measurements, score."""
-    return classified.filter(F.col("kind") == X.GOOD).select(*keep, *X.typed_columns(F.col("nums")))
+    return classified.filter(F.col("kind") == X.GOOD).select(*keep, *X.typed_columns(F.col("line")))
