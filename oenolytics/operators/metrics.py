@@ -18,22 +18,24 @@ def positive_raw_score(col: str = "rawPrediction") -> Column:
     return vector_to_array(F.col(col))[1]
 
 
-def roc_auc(scored: DataFrame, score: str, label: str = "label") -> float | None:
+def roc_auc(scored: DataFrame, score: str, label: str = "label", class_counts: tuple[int, int] | None = None) -> float | None:
     """Area under the ROC curve: ties count half; null with only one class.
 
     Uses MLlib's evaluator without down-sampling (``numBins=0``): scores are
     grouped, range-sorted across partitions and scanned with per-partition
-    prefix counts, so no step holds all scores in one task.
+    prefix counts, so no step holds all scores in one task. ``class_counts``
+    (positives, negatives), when already known, saves a counting pass.
     """
-    counts = scored.agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
-    ).first()
-    if not counts["pos"] or not counts["neg"]:
+    if class_counts is None:
+        row = scored.agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")).first()
+        class_counts = (row["pos"], row["neg"])
+    if not class_counts[0] or not class_counts[1]:
         return None
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=0
     )
-    return float(evaluator.evaluate(scored.select(F.col(score).cast("double").alias(score), F.col(label).cast("double").alias(label))))
+    pairs = scored.select(F.col(score).cast("double").alias(score), F.col(label).cast("double").alias(label))
+    return float(evaluator.evaluate(pairs))
 
 
 def error_aggregates(label: str, prediction: str) -> list[Column]:

@@ -60,7 +60,7 @@ def fit_classifiers(frame: DataFrame, kinds: list[str], seed: int = M.SEED) -> t
             model = M.classifier(kind, seed=seed).fit(train)
             fitted[kind] = model
             scored = model.transform(test).select("label", positive_probability().alias("p1"))
-            auc = roc_auc(scored, "p1")
+            auc = roc_auc(scored, "p1", class_counts=(counts.get(("test", 1.0), 0), counts.get(("test", 0.0), 0)))
             results.append({
                 "model": kind, "n_train": n_train, "n_test": n_test,
                 "auc": auc, "one_minus_auc": None if auc is None else 1.0 - auc,

@@ -144,3 +144,40 @@ def test_empty_training_side_is_rejected():
         M.check_trainable({("test", 0.0): 3})
     with pytest.raises(ValueError):
         M.check_trainable({("train", 0.0): 3})
+
+
+def golden_scores(spark):
+    counts = {3: 10, 4: 53, 5: 681, 6: 638, 7: 199, 8: 18}
+    rows = [(q,) for q, n in counts.items() for _ in range(n)]
+    return spark.createDataFrame(rows, "quality int")
+
+
+def test_golden_score_profile(spark):
+    from oenolytics.functions.labels import threshold_label
+    from oenolytics.operators import profile
+    df = golden_scores(spark)
+    d = profile.describe_column(df, "quality").first()
+    assert d["n"] == 1599 and d["min"] == 3 and d["max"] == 8
+    assert d["mean"] == pytest.approx(5.6360225140712945, abs=1e-12)
+    assert d["stddev"] == pytest.approx(0.8075694397347051, abs=1e-12)
+    assert profile.distinct_count(df, "quality").first()[0] == 6
+    flags = {r["t"]: r["n"] for r in profile.value_counts(df.select(threshold_label("quality").alias("t")), "t").collect()}
+    assert flags == {1: 217, 0: 1382}
+
+
+def test_golden_boosted_trees_on_separable_scores(spark):
+    from oenolytics.functions.labels import threshold_label
+    df = golden_scores(spark).select(F.col("quality").cast("double").alias("q"), threshold_label("quality").cast("double").alias("label"))
+    model = M.classifier("gbt").fit(assemble(df, ["q"]))
+    neg = model.transform(assemble(df.filter("label = 0").limit(1), ["q"])).first()
+    assert float(neg["rawPrediction"][0]) == pytest.approx(1.32590267922033, abs=1e-9)
+    assert float(neg["probability"][0]) == pytest.approx(0.93412217565278, abs=1e-9)
+
+
+def test_forest_probability_is_mean_of_tree_votes(spark, sf_small):
+    frame = C.task_frame(C.read_cohorts(spark, sf_small), C.TASTY)
+    model = M.classifier("forest").fit(frame.filter("split = 'train'"))
+    for r in model.transform(frame.filter("split = 'test'")).limit(20).collect():
+        raw = r["rawPrediction"].toArray()
+        assert raw.sum() == pytest.approx(20.0)
+        assert float(r["probability"][1]) == pytest.approx(raw[1] / 20.0, abs=1e-12)
