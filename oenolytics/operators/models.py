@@ -7,7 +7,10 @@ values (weights, trees, metrics) ever reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
+from pyspark.util import inheritable_thread_target
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -114,3 +117,20 @@ def check_trainable(counts: dict[tuple[str, float], int], classes: tuple[float,
         missing = [c for c in classes if counts.get(("train", c), 0) == 0]
         if missing:
             raise ValueError(f"the training side has no rows of class {missing}")
+
+
+def run_concurrently(spark, tasks: dict, work, parallelism: int | None = None) -> dict:
+    """Run ``work(key, value)`` for every task on a pool of driver threads.
+
+    Independent fits of one job (four classifiers, three inputs) are many
+    small Spark jobs each; submitting them side by side, as MLlib's own
+    model selection does, lets their stages share the executors instead of
+    waiting on each other's scheduling. Results come back by key, in order.
+    """
+    if not tasks:
+        return {}
+    size = parallelism or len(tasks)
+    with ThreadPoolExecutor(max_workers=size) as pool:
+        target = inheritable_thread_target(spark)(work)
+        futures = {k: pool.submit(target, k, v) for k, v in tasks.items()}
+        return {k: futures[k].result() for k in tasks}

@@ -55,12 +55,18 @@ def fit_classifiers(frame: DataFrame, kinds: list[str], seed: int = M.SEED) -> t
         n_test = sum(n for (s, _), n in counts.items() if s == "test")
         train = frame.filter(F.col("split") == "train")
         test = frame.filter(F.col("split") == "test")
+        test_classes = (counts.get(("test", 1.0), 0), counts.get(("test", 0.0), 0))
+
+        def fit_one(kind, _):
+            model = M.classifier(kind, seed=seed).fit(train)
+            scored = model.transform(test).select("label", positive_probability().alias("p1"))
+            return model, roc_auc(scored, "p1", class_counts=test_classes)
+
+        done = M.run_concurrently(frame.sparkSession, {k: None for k in kinds}, fit_one)
         results, fitted = [], {}
         for kind in kinds:
-            model = M.classifier(kind, seed=seed).fit(train)
+            model, auc = done[kind]
             fitted[kind] = model
-            scored = model.transform(test).select("label", positive_probability().alias("p1"))
-            auc = roc_auc(scored, "p1", class_counts=(counts.get(("test", 1.0), 0), counts.get(("test", 0.0), 0)))
             results.append({
                 "model": kind, "n_train": n_train, "n_test": n_test,
                 "auc": auc, "one_minus_auc": None if auc is None else 1.0 - auc,

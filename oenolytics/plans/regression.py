@@ -39,11 +39,16 @@ def fit_regressors(frame: DataFrame, kinds: list[str], seed: int = M.SEED) -> tu
         n_train = sum(n for (s, _), n in counts.items() if s == "train")
         n_test = sum(n for (s, _), n in counts.items() if s == "test")
         train = frame.filter(F.col("split") == "train")
+
+        def fit_one(kind, _):
+            model = M.regressor(kind, seed=seed).fit(train)
+            return model, errors_by_side(model.transform(frame), "label", "prediction")
+
+        done = M.run_concurrently(frame.sparkSession, {k: None for k in kinds}, fit_one)
         results, fitted = [], {}
         for kind in kinds:
-            model = M.regressor(kind, seed=seed).fit(train)
+            model, sides = done[kind]
             fitted[kind] = model
-            sides = errors_by_side(model.transform(frame), "label", "prediction")
             tr, te = sides.get("train", {}), sides.get("test", {})
             results.append({
                 "model": kind, "n_train": n_train, "n_test": n_test,
@@ -144,21 +149,25 @@ def score_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("sample_id", "cohort", F.col("label").cast("int").alias(QUALITY), "prediction")
 
 
-def _per_input(spark: SparkSession, data_dir: str, kind: str):
-    for name, stacked in inputs(spark, data_dir).items():
+def _per_input(spark: SparkSession, data_dir: str, kind: str) -> list[tuple[str, object]]:
+    """Fit one model kind on each input (red, white, pooled), the three fits side by side."""
+
+    def fit_one(name, stacked):
         frame = M.persist(score_frame(stacked))
         try:
             M.check_trainable(M.side_counts(frame), classes=None)
-            train = frame.filter(F.col("split") == "train")
-            yield name, M.regressor(kind).fit(train), train
+            return M.regressor(kind).fit(frame.filter(F.col("split") == "train"))
         finally:
             frame.unpersist()
 
+    fitted = M.run_concurrently(spark, inputs(spark, data_dir), fit_one)
+    return list(fitted.items())
+
 
 def linear_training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training RMSE, R² and iteration count of the elastic-net fit per input."""
     rows = []
-    for name, model, train in _per_input(spark, data_dir, "linear"):
+    for name, model in _per_input(spark, data_dir, "linear"):
         s = diag.training_summary_row(model)
         rows.append((name, model.summary.numInstances, s["train_rmse"], s["train_r2"], s["total_iterations"]))
     return diag.frame(spark, rows, [("input", "string"), ("n_train", "bigint"), ("train_rmse", "double"),
@@ -168,7 +177,7 @@ def linear_training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic-net weight of each measurement and the intercept, in input units, per input."""
     rows = []
-    for name, model, _ in _per_input(spark, data_dir, "linear"):
+    for name, model in _per_input(spark, data_dir, "linear"):
         rows += [(name, t, c) for t, c in diag.coefficient_rows(model, MEASUREMENTS)]
     return diag.frame(spark, rows, [("input", "string"), ("term", "string"), ("coefficient", "double")])
 
@@ -176,7 +185,7 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic-net training objective at each optimizer step, per input."""
     rows = []
-    for name, model, _ in _per_input(spark, data_dir, "linear"):
+    for name, model in _per_input(spark, data_dir, "linear"):
         rows += [(name, s, o) for s, o in diag.objective_rows(model)]
     return diag.frame(spark, rows, [("input", "string"), ("step", "int"), ("objective", "double")])
 
@@ -184,7 +193,7 @@ def linear_objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measurement's share of a regression tree's impurity reduction, per input."""
     rows = []
-    for name, model, _ in _per_input(spark, data_dir, "tree"):
+    for name, model in _per_input(spark, data_dir, "tree"):
         rows += [(name, f, v) for f, v in diag.importance_rows(model, MEASUREMENTS)]
     return diag.frame(spark, rows, [("input", "string"), ("feature", "string"), ("importance", "double")])
 
