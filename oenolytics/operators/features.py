@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -62,3 +63,11 @@ def one_hot(df: DataFrame, index_col: str, output_col: str, drop_last: bool = Tr
     """One-hot vectors of an index column; with ``drop_last`` the last level is all zeros."""
     encoder = OneHotEncoder(inputCols=[index_col], outputCols=[output_col], dropLast=drop_last)
     return encoder.fit(df).transform(df)
+
+
+def feature_pipeline(label_input: str, features: list[str], label: str = "label", output: str = "features") -> Pipeline:
+    """Index a label by frequency, then assemble the features; input columns are kept.
+
+    Fit it on training rows only, so the test side never shapes the index.
+    """
+    return Pipeline(stages=[frequency_indexer(label_input, label), assembler(features, output)])

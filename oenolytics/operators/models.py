@@ -19,7 +19,6 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from oenolytics.columns import PROFILED
 from oenolytics.functions.labels import split_side

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oenolytics.columns import MEASUREMENTS, PROFILED, QUALITY, RED, SAMPLE_COLUMNS, WHITE
-from oenolytics.functions.labels import category_label, clean_lab_code, is_train, split_side, threshold_label
+from oenolytics.functions.labels import category_label, clean_lab_code, split_side, threshold_label
 from oenolytics.operators import features as feat
 from oenolytics.operators.profile import value_counts
 from oenolytics.plans.sql_parts import COMPLETE_PREDICATE, MEASUREMENT_LIST, SAMPLE_LIST, STACKED, TRAIN_PREDICATE
@@ -136,8 +136,8 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = feat.complete_rows(stack_cohorts(read_cohorts(spark, data_dir)), PROFILED).select(
         "sample_id", "cohort", split_side().alias("split"), threshold_label(QUALITY).alias("tasty"), *MEASUREMENTS
     )
-    indexed = feat.index_by_frequency(rows.filter(F.col("split") == "train"), rows, "tasty", "label")
-    assembled = feat.assemble(indexed, MEASUREMENTS, "features_vec")
+    pipeline = feat.feature_pipeline("tasty", MEASUREMENTS, output="features_vec")
+    assembled = pipeline.fit(rows.filter(F.col("split") == "train")).transform(rows)
     return assembled.select("sample_id", "cohort", "split", "tasty", "label", feat.as_array("features_vec").alias("features"))
 
 

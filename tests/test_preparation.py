@@ -1,7 +1,6 @@
 """Projection, labelling, split and feature jobs against their reference SQL."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from oenolytics.functions.labels import is_train, split_bucket, threshold_label
 from oenolytics.operators import features as feat

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from oenolytics.columns import EXPORT_HEADER, MEASUREMENTS, PROFILED
+from oenolytics.columns import EXPORT_HEADER, PROFILED
 from oenolytics.plans import quality_checks as Q
 from oenolytics.sources.delimited import read_delimited, schema_report, write_delimited
 from oenolytics.sources.tables import read_cohort

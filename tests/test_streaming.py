@@ -5,7 +5,6 @@ import tempfile
 import time
 
 import pyarrow.parquet as pq
-import pytest
 
 from oenolytics.plans import ingest, notes, profiling
 from oenolytics.streaming import jobs as S
