@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from oenolytics.columns import PROFILED, QUALITY, RED, SAMPLE_COLUMNS, WHITE
 from oenolytics.functions.labels import clean_lab_code, is_train, threshold_label
 from oenolytics.operators import correlation, profile, sketches
+from oenolytics.plans.presentation import rounded, rounded_sql
 from oenolytics.plans.sql_parts import STACKED, TRAIN_PREDICATE
 from oenolytics.sources.tables import by_cohort, read_cohort, read_cohorts, stack_cohorts
 
@@ -80,22 +81,22 @@ FROM wine_red GROUP BY quality
 
 def describe_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample stddev, min and max of the score per cohort, as typed numbers."""
-    return by_cohort(read_cohorts(spark, data_dir), lambda df: profile.describe_column(df, QUALITY))
+    return rounded(by_cohort(read_cohorts(spark, data_dir), lambda df: profile.describe_column(df, QUALITY)))
 
 
-DESCRIBE_QUALITY_SQL = """
+DESCRIBE_QUALITY_SQL = rounded_sql("""
 SELECT 'red' AS cohort, count(quality) AS n, avg(quality) AS mean, stddev_samp(quality) AS stddev,
        min(quality) AS min, max(quality) AS max FROM wine_red
 UNION ALL
 SELECT 'white' AS cohort, count(quality) AS n, avg(quality) AS mean, stddev_samp(quality) AS stddev,
        min(quality) AS min, max(quality) AS max FROM wine_white
-"""
+""", ["mean", "stddev"])
 
 
 def describe_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of every measurement and the score over each cohort's training rows."""
     tables = {tag: df.filter(is_train()) for tag, df in read_cohorts(spark, data_dir).items()}
-    return by_cohort(tables, lambda df: profile.describe_columns(df, PROFILED))
+    return rounded(by_cohort(tables, lambda df: profile.describe_columns(df, PROFILED)))
 
 
 _UNPIVOT_TRAIN = f"""
@@ -104,18 +105,18 @@ _UNPIVOT_TRAIN = f"""
  UNPIVOT INCLUDE NULLS (v FOR column_name IN ({", ".join(PROFILED)})))
 """
 
-DESCRIBE_MEASUREMENTS_SQL = f"""
+DESCRIBE_MEASUREMENTS_SQL = rounded_sql(f"""
 SELECT cohort, column_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS stddev,
        min(v) AS min, max(v) AS max
 FROM {_UNPIVOT_TRAIN} GROUP BY cohort, column_name
-"""
+""", ["mean", "stddev", "min", "max"])
 
 
 def quality_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of each measurement (and the score itself) with the score, per cohort."""
-    return by_cohort(
+    return rounded(by_cohort(
         read_cohorts(spark, data_dir), lambda df: correlation.target_correlations(df, PROFILED, QUALITY)
-    )
+    ))
 
 
 def _corr_with_quality_sql(source: str, grouped: bool) -> str:
@@ -131,24 +132,24 @@ def _corr_with_quality_sql(source: str, grouped: bool) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-QUALITY_CORRELATIONS_SQL = _corr_with_quality_sql(STACKED, grouped=True)
+QUALITY_CORRELATIONS_SQL = rounded_sql(_corr_with_quality_sql(STACKED, grouped=True), ["corr"])
 
 
 def pooled_quality_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of each measurement with the score over both cohorts stacked."""
     stacked = stack_cohorts(read_cohorts(spark, data_dir))
-    return correlation.target_correlations(stacked, PROFILED, QUALITY)
+    return rounded(correlation.target_correlations(stacked, PROFILED, QUALITY))
 
 
-POOLED_QUALITY_CORRELATIONS_SQL = _corr_with_quality_sql(STACKED, grouped=False)
+POOLED_QUALITY_CORRELATIONS_SQL = rounded_sql(_corr_with_quality_sql(STACKED, grouped=False), ["corr"])
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of every ordered pair of measurements and the score, per cohort."""
-    return by_cohort(read_cohorts(spark, data_dir), lambda df: correlation.correlation_matrix(df, PROFILED))
+    return rounded(by_cohort(read_cohorts(spark, data_dir), lambda df: correlation.correlation_matrix(df, PROFILED)))
 
 
-CORRELATION_MATRIX_SQL = f"""
+CORRELATION_MATRIX_SQL = rounded_sql(f"""
 WITH s AS (SELECT row_number() OVER () AS rid, * FROM {STACKED}),
 u AS (SELECT * FROM (SELECT rid, cohort, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in PROFILED)} FROM s)
       UNPIVOT INCLUDE NULLS (v FOR name IN ({", ".join(PROFILED)})))
@@ -157,7 +158,7 @@ SELECT a.cohort, a.name AS col_a, b.name AS col_b, regr_count(b.v, a.v) AS n_pai
             THEN corr(b.v, a.v) END AS corr
 FROM u a JOIN u b ON a.rid = b.rid
 GROUP BY a.cohort, a.name, b.name
-"""
+""", ["corr"])
 
 
 def measurement_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,16 +199,16 @@ def producer_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     of the rows from landing on one task.
     """
     stacked = stack_cohorts(read_cohorts(spark, data_dir))
-    return profile.quality_summary_by(stacked, ["cohort", "producer_id"], QUALITY, "measured_at")
+    return rounded(profile.quality_summary_by(stacked, ["cohort", "producer_id"], QUALITY, "measured_at"))
 
 
-PRODUCER_QUALITY_SUMMARY_SQL = f"""
+PRODUCER_QUALITY_SUMMARY_SQL = rounded_sql(f"""
 SELECT cohort, producer_id, count(*) AS n_rows, count(quality) AS n_scored,
        avg(quality) AS mean_quality,
        CAST(count(*) FILTER (WHERE quality >= 7) AS DOUBLE) / nullif(count(quality), 0) AS tasty_share,
        min(measured_at) AS first_measured, max(measured_at) AS last_measured
 FROM {STACKED} GROUP BY cohort, producer_id
-"""
+""", ["mean_quality", "tasty_share"])
 
 
 def vintage_quality_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from oenolytics.columns import MEASUREMENTS, POOLED, PROFILED, QUALITY, RED, WHI
 from oenolytics.functions.labels import is_train, threshold_label
 from oenolytics.operators import correlation, diagnostics as diag, models as M, profile
 from oenolytics.operators.metrics import errors_by_side, roc_auc
+from oenolytics.plans.presentation import rounded, rounded_sql
 from oenolytics.plans.results import JobResult
 from oenolytics.plans.sql_parts import STACKED, TRAIN_PREDICATE
 from oenolytics.sources.tables import by_cohort, read_cohort, read_cohorts, stack_cohorts
@@ -235,17 +236,17 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(is_train(), "train").otherwise("test").alias("split"),
         F.col(QUALITY).cast("double").alias("label"),
     )
-    return baseline_errors(rows).select("cohort", "train_mean", "n_test", "test_rmse", "test_r2")
+    return rounded(baseline_errors(rows).select("cohort", "train_mean", "n_test", "test_rmse", "test_r2"))
 
 
-BASELINE_RMSE_SQL = f"""
+BASELINE_RMSE_SQL = rounded_sql(f"""
 WITH s AS (SELECT cohort, sample_id, CAST(quality AS DOUBLE) AS y FROM {STACKED} WHERE quality IS NOT NULL),
 r AS (SELECT cohort, sample_id, y FROM s UNION ALL SELECT 'pooled' AS cohort, sample_id, y FROM s),
 m AS (SELECT cohort, avg(y) AS train_mean FROM r WHERE {TRAIN_PREDICATE} GROUP BY cohort)
 SELECT cohort, m.train_mean, count(*) AS n_test, sqrt(avg((y - m.train_mean) ^ 2)) AS test_rmse,
        1 - sum((y - m.train_mean) ^ 2) / (count(*) * var_pop(y)) AS test_r2
 FROM r JOIN m USING (cohort) WHERE NOT ({TRAIN_PREDICATE}) GROUP BY cohort, m.train_mean
-"""
+""", ["train_mean", "test_rmse", "test_r2"])
 
 
 def alcohol_auc_tasty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,11 +259,11 @@ def alcohol_auc_tasty(spark: SparkSession, data_dir: str) -> DataFrame:
         c = scored.agg(F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("n")).first()
         auc = roc_auc(scored, "alcohol")
         rows.append((tag, c["p"], c["n"], auc, None if auc is None else 1.0 - auc))
-    return diag.frame(spark, rows, [("cohort", "string"), ("n_pos", "bigint"), ("n_neg", "bigint"),
-                                    ("auc", "double"), ("one_minus_auc", "double")])
+    return rounded(diag.frame(spark, rows, [("cohort", "string"), ("n_pos", "bigint"), ("n_neg", "bigint"),
+                                            ("auc", "double"), ("one_minus_auc", "double")]))
 
 
-ALCOHOL_AUC_TASTY_SQL = f"""
+ALCOHOL_AUC_TASTY_SQL = rounded_sql(f"""
 WITH s AS (SELECT cohort, alcohol AS x, CASE WHEN quality >= 7 THEN 1 ELSE 0 END AS y
            FROM {STACKED} WHERE alcohol IS NOT NULL AND quality IS NOT NULL),
 g AS (SELECT cohort, x, sum(y) AS pos, sum(1 - y) AS neg FROM s GROUP BY cohort, x),
@@ -274,7 +275,7 @@ SELECT cohort, CAST(n_pos AS BIGINT) AS n_pos, CAST(n_neg AS BIGINT) AS n_neg,
        CASE WHEN n_pos > 0 AND n_neg > 0 THEN u / (n_pos * n_neg) END AS auc,
        1 - CASE WHEN n_pos > 0 AND n_neg > 0 THEN u / (n_pos * n_neg) END AS one_minus_auc
 FROM t
-"""
+""", ["auc", "one_minus_auc"])
 
 
 def elastic_net_line(df: DataFrame, x: str, y: str, reg: float = 0.3, mix: float = 0.8) -> DataFrame:
@@ -302,14 +303,14 @@ def elastic_net_line(df: DataFrame, x: str, y: str, reg: float = 0.3, mix: float
 def alcohol_elastic_net_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converged elastic-net line of score on alcohol alone, per cohort, over training rows."""
     tables = {tag: df.filter(is_train()) for tag, df in read_cohorts(spark, data_dir).items()}
-    return by_cohort(tables, lambda df: elastic_net_line(df, "alcohol", QUALITY))
+    return rounded(by_cohort(tables, lambda df: elastic_net_line(df, "alcohol", QUALITY)))
 
 
-ALCOHOL_ELASTIC_NET_LINE_SQL = f"""
+ALCOHOL_ELASTIC_NET_LINE_SQL = rounded_sql(f"""
 WITH s AS (SELECT cohort, alcohol AS x, CAST(quality AS DOUBLE) AS y FROM {STACKED}
            WHERE {TRAIN_PREDICATE} AND alcohol IS NOT NULL AND quality IS NOT NULL),
 a AS (SELECT cohort, count(*) AS n, avg(x) AS mx, avg(y) AS my, stddev_pop(x) AS sx, stddev_pop(y) AS sy,
              corr(y, x) AS r FROM s GROUP BY cohort),
 b AS (SELECT *, coalesce(sign(r) * greatest(abs(r) - 0.3 * 0.8 / sy, 0) / (1 + 0.3 * 0.2 / sy) * sy / sx, 0) AS slope FROM a)
 SELECT cohort, n, slope, my - slope * mx AS intercept FROM b
-"""
+""", ["slope", "intercept"])

@@ -14,6 +14,7 @@ from oenolytics.operators import text as T
 from oenolytics.operators.features import assembler, complete_rows
 from oenolytics.operators.metrics import positive_probability
 from oenolytics.plans import ingest
+from oenolytics.plans.presentation import rounded, rounded_sql
 from oenolytics.session import fresh_dir
 from oenolytics.sources.export_lines import LINES_SCHEMA
 from oenolytics.sources.tables import COHORT_TABLES, SAMPLE_SCHEMA, table_path, read_cohorts, stack_cohorts
@@ -106,7 +107,7 @@ def intake_stream(spark: SparkSession, sources: dict[str, str], root: str, check
 def streaming_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sample counts and mean score per cohort by measurement date, from streams."""
     base = fresh_dir(spark, "streams")
-    return intake_stream(spark, cohort_sources(data_dir), f"{base}/table", f"{base}/checkpoint")
+    return rounded(intake_stream(spark, cohort_sources(data_dir), f"{base}/table", f"{base}/checkpoint"))
 
 
 def fit_tasty_model(training_rows: DataFrame, model_dir: str) -> PipelineModel:
@@ -157,10 +158,10 @@ def streaming_ingest_sample_lines(spark: SparkSession, data_dir: str) -> DataFra
     return ingest_stream(spark, table_path(data_dir, "sample_lines"), f"{base}/table", f"{base}/checkpoint")
 
 
-STREAMING_DAILY_INTAKE_SQL = """
+STREAMING_DAILY_INTAKE_SQL = rounded_sql("""
 SELECT cohort, CAST(measured_at AS DATE) AS day, count(*) AS n_rows, count(quality) AS n_scored,
        avg(quality) AS mean_quality
 FROM (SELECT 'red' AS cohort, * FROM wine_red UNION ALL SELECT 'white' AS cohort, * FROM wine_white)
 GROUP BY ALL
-"""
+""", ["mean_quality"])
 
