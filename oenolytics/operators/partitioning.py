@@ -13,7 +13,10 @@ def spread(df: DataFrame) -> DataFrame:
     A frame that already has enough partitions, as any large input does, is
     returned unchanged, so this never adds a shuffle at scale.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < slots
+    except Exception:
+        # Sessions without access to partition counts keep the frame as it is.
+        return df
+    return df.repartition(slots) if narrow else df

@@ -81,3 +81,27 @@ def test_correlation_matrix_edge_cases_against_numpy(spark):
     assert got[("d", "x")] == got[("x", "d")]
     single = spark.createDataFrame([(1.0, 2.0)], "x double, y double")
     assert {r["corr"] for r in correlation_matrix(single, ["x", "y"]).collect()} == {None}
+
+
+def test_distinct_count_counts_null_once(spark):
+    from oenolytics.operators.profile import distinct_count
+    df = spark.createDataFrame([(5,), (None,), (5,), (None,), (6,)], "q int")
+    assert distinct_count(df, "q").first()[0] == 3
+    assert distinct_count(df.limit(0), "q").first()[0] == 0
+
+
+def test_target_correlation_drops_null_pairs(spark):
+    from oenolytics.operators.correlation import target_correlations
+    df = spark.createDataFrame([(1.0, 1.0), (2.0, 3.0), (None, 9.0), (4.0, 4.0)], "x double, y double")
+    got = {r["column_name"]: r for r in target_correlations(df, ["x", "y"], "y").collect()}
+    assert got["x"]["n_pairs"] == 3
+    assert got["x"]["corr"] == pytest.approx(0.928571, abs=1e-6)
+    assert got["y"]["corr"] == 1.0 and got["y"]["n_pairs"] == 4
+
+
+def test_crosstab_keeps_null_row_and_zero_cells(spark):
+    from pyspark.sql import functions as F
+    from oenolytics.operators.profile import crosstab
+    df = spark.createDataFrame([(3,), (None,), (8,), (8,)], "q int")
+    got = {r["q"]: (r["lo"], r["hi"]) for r in crosstab(df, "q", F.when(F.col("q") >= 7, 1).otherwise(0), [0, 1], ["lo", "hi"]).collect()}
+    assert got == {3: (1, 0), None: (1, 0), 8: (0, 2)}
