@@ -25,14 +25,14 @@ _TOKENS_SQL = """
 """
 
 
-def notes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, NOTES)
 
 
 def scan_note_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each note line without its trailing carriage return, with its length in code points."""
     clean = drop_trailing_cr("value")
-    return notes(spark, data_dir).select("line_id", clean.alias("value"), F.char_length(clean).cast("int").alias("n_chars"))
+    return _read_notes(spark, data_dir).select("line_id", clean.alias("value"), F.char_length(clean).cast("int").alias("n_chars"))
 
 
 SCAN_NOTE_LINES_SQL = """
@@ -43,7 +43,7 @@ FROM (SELECT line_id, CASE WHEN suffix(value, chr(13)) THEN value[1:-2] ELSE val
 
 def tokenize_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token of every note line: line_id, position, token."""
-    return T.tokenize(notes(spark, data_dir))
+    return T.tokenize(_read_notes(spark, data_dir))
 
 
 TOKENIZE_NOTES_SQL = """
@@ -55,7 +55,7 @@ FROM (SELECT line_id, string_split(CASE WHEN suffix(value, chr(13)) THEN value[1
 
 def token_frequency_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each token per notes file."""
-    return T.word_counts(notes(spark, data_dir), by=("source_file",))
+    return T.word_counts(_read_notes(spark, data_dir), by=("source_file",))
 
 
 TOKEN_FREQUENCY_BY_SOURCE_SQL = f"""
@@ -65,7 +65,7 @@ SELECT source_file, word, count(*) AS count FROM {_TOKENS_SQL} GROUP BY source_f
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most frequent non-empty tokens of the notes, ties by token."""
-    return T.top_words(notes(spark, data_dir), 100)
+    return T.top_words(_read_notes(spark, data_dir), 100)
 
 
 TOP_WORDS_SQL = f"""
@@ -76,7 +76,7 @@ FROM {_TOKENS_SQL} WHERE word <> '' GROUP BY word ORDER BY count DESC, word LIMI
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most frequent non-empty tokens from mergeable heavy-hitter summaries."""
-    return T.approx_top_words(notes(spark, data_dir), 100)
+    return T.approx_top_words(_read_notes(spark, data_dir), 100)
 
 
 def word_count_job(spark: SparkSession, lines: DataFrame, output: str) -> DataFrame:
@@ -91,7 +91,7 @@ def word_count_job(spark: SparkSession, lines: DataFrame, output: str) -> DataFr
 
 def word_count_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all note lines, saved as text in a new folder under the work root."""
-    return word_count_job(spark, notes(spark, data_dir), fresh_dir(spark, "word_counts"))
+    return word_count_job(spark, _read_notes(spark, data_dir), fresh_dir(spark, "word_counts"))
 
 
 WORD_COUNT_NOTES_SQL = f"SELECT word, count(*) AS count FROM {_TOKENS_SQL} GROUP BY word"
@@ -100,7 +100,7 @@ WORD_COUNT_NOTES_SQL = f"SELECT word, count(*) AS count FROM {_TOKENS_SQL} GROUP
 def write_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the note token counts as text lines into a new folder and read them back."""
     out = fresh_dir(spark, "word_counts")
-    write_counts_text(T.word_counts(notes(spark, data_dir)), out)
+    write_counts_text(T.word_counts(_read_notes(spark, data_dir)), out)
     return read_counts_text(spark, out)
 
 
