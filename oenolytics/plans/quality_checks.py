@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oenolytics.functions.labels import clean_lab_code
+from oenolytics.plans.presentation import rounded, rounded_sql
 from oenolytics.plans.sql_parts import STACKED
-from oenolytics.sources.tables import by_cohort, read_cohorts
+from oenolytics.sources.tables import by_cohort, read_cohorts, stack_cohorts
 
 # Readings no real wine reaches in the documented units: alcohol above 50 % by
 # volume (a reading ten times too large), density above 10 g/cm³ (kg/m³ entered)
@@ -57,3 +59,27 @@ def arrival_delays(df: DataFrame) -> DataFrame:
 def arrival_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort, how long samples take from measurement to arrival, to size stream watermarks."""
     return by_cohort(read_cohorts(spark, data_dir), arrival_delays)
+
+
+def lab_quality_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly samples, scored samples and mean score per cohort and cleaned laboratory code.
+
+    A laboratory whose mean drifts away from the others' in the same months
+    is scoring differently; one aggregate with map-side partial counts.
+    """
+    stacked = stack_cohorts(read_cohorts(spark, data_dir))
+    monthly = stacked.select(
+        "cohort", clean_lab_code("lab_code").alias("lab"),
+        F.trunc(F.to_date("measured_at"), "month").alias("month"), F.col("quality"),
+    )
+    return rounded(monthly.groupBy("cohort", "lab", "month").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("quality").alias("n_scored"),
+        F.avg("quality").cast("double").alias("mean_quality"),
+    ))
+
+
+LAB_QUALITY_DRIFT_SQL = rounded_sql(f"""
+SELECT cohort, replace(upper(trim(lab_code)), ' ', '-') AS lab, CAST(date_trunc('month', measured_at) AS DATE) AS month,
+       count(*) AS n_rows, count(quality) AS n_scored, avg(quality) AS mean_quality
+FROM {STACKED} GROUP BY ALL
+""", ["mean_quality"])

@@ -46,3 +46,7 @@ def test_job_result_save(spark, sf_small):
     df = spark.range(3)
     JobResult(df, {"side": df.select((F.col("id") * 2).alias("x"))}).save(folder)
     assert spark.read.parquet(f"{folder}/side").count() == 3
+
+
+def test_lab_quality_drift_matches_sql(spark, sf_odd):
+    check_against_sql(Q.lab_quality_drift(spark, sf_odd), Q.LAB_QUALITY_DRIFT_SQL, sf_odd, rel=0.0, abs_=0.0)
