@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "\ufeff"
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -18,12 +16,6 @@ def drop_trailing_cr(col: str | Column = "value") -> Column:
     return F.when(c.endswith("\r"), F.substring(c, F.lit(1), F.char_length(c) - 1)).otherwise(c)
 
 
-def drop_leading_bom(col: str | Column) -> Column:
-    """The line without one leading byte-order mark (U+FEFF)."""
-    c = _col(col)
-    return F.when(c.startswith(BYTE_ORDER_MARK), F.substring(c, F.lit(2), F.char_length(c))).otherwise(c)
-
-
 def split_tokens(col: str | Column = "value") -> Column:
     """Tokens of a line split on each single space (U+0020), empty pieces kept.
 

@@ -48,15 +48,6 @@ def fresh_dir(spark: SparkSession, kind: str) -> str:
     return f"{shared_work_root(spark)}/oenolytics/{kind}/{uuid.uuid4().hex}"
 
 
-def to_local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be checked with the local file system."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
@@ -87,7 +78,6 @@ __all__ = [
     "local_session",
     "shared_work_root",
     "fresh_dir",
-    "to_local_path",
     "path_exists",
     "is_dir",
     "list_dirs",
