@@ -119,7 +119,10 @@ def merge_deliveries(spark: SparkSession, lines: DataFrame, root: str, version:
     For every path only its earliest delivery counts, even when a later one
     was merged first: the delivery table keeps each path's earliest
     ``received_at``, and rows of any other delivery are dropped at the next
-    merge. Rows are unique by (source_file, line_no), so merging a batch
+    merge. The delivery table has one row per path; the adaptive planner
+    broadcasts it when its measured size is small and otherwise joins by
+    sort-merge, splitting a path that holds a large share of the lines.
+    Rows are unique by (source_file, line_no), so merging a batch
     twice changes nothing. Writes version ``version`` (default: next) and
     returns it; the delivery table is written last and marks the version.
     """

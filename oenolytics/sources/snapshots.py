@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from oenolytics.session import list_dirs, path_exists
+from oenolytics.session import list_dirs, path_exists, remove_dir
 
 PREFIX = "v="
 
@@ -57,3 +57,26 @@ def write_version(df: DataFrame, root: str, version: int, table: str | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+class VersionJanitor:
+    """Removes superseded versions that one run of a job wrote itself.
+
+    A stream writes a version per micro-batch; once a newer version is
+    committed on top of the one before it, versions this run wrote earlier
+    than that base are no longer read by anyone resuming the stream (a replay
+    reads only the newest committed version below its own). Versions written
+    by other runs are never touched.
+    """
+
+    def __init__(self, root: str):
+        self.root = root
+        self.written: list[int] = []
+
+    def wrote(self, spark: SparkSession, version: int, base: int | None) -> None:
+        self.written.append(version)
+        if base is None:
+            return
+        for v in [w for w in self.written if w < base]:
+            remove_dir(spark, version_path(self.root, v))
+            self.written.remove(v)

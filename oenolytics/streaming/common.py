@@ -43,6 +43,8 @@ def upsert_by_key(root: str, keys: list[str]):
     writes the same version again.
     """
 
+    janitor = snapshots.VersionJanitor(root)
+
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         base = snapshots.latest_version(spark, root, below=epoch_id)
@@ -51,6 +53,7 @@ def upsert_by_key(root: str, keys: list[str]):
         cond = [current[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
         kept = current.join(renamed, cond, "left_anti")
         snapshots.write_version(kept.unionByName(batch), root, epoch_id)
+        janitor.wrote(spark, epoch_id, base)
 
     return upsert
 

@@ -103,3 +103,13 @@ def test_scoring_stream_equals_batch_scoring(spark, sf_small):
         "sample_id", "cohort", F.col("label").cast("int"), positive_probability().alias("probability"),
         F.col("prediction").cast("double"))
     assert_rows_match(rows(got), rows(batch), rel=1e-12, abs_=1e-12)
+
+
+def test_stream_keeps_only_recent_versions_it_wrote(spark, sf_small):
+    from oenolytics.sources import snapshots
+    live, add_rest = staged(f"{sf_small}/tasting_notes.parquet", 6)
+    add_rest()
+    work = tempfile.mkdtemp(prefix="run-")
+    got = S.word_count_stream(spark, live, f"{work}/t", f"{work}/c", files_per_batch=1)
+    assert len(snapshots.committed_versions(spark, f"{work}/t")) <= 2
+    check_against_sql(got, notes.WORD_COUNT_NOTES_SQL, sf_small)
