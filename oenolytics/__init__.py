@@ -10,6 +10,8 @@ The package is a set of plain functions from DataFrames to DataFrames:
 * ``plans``     – end-to-end jobs of ``(spark, data_dir)`` that read the tables
                   and return one result DataFrame each.
 * ``streaming`` – Structured Streaming versions of the incremental jobs.
+
+``oenolytics.catalog.jobs()`` lists every job; ``python -m oenolytics`` runs one.
 """
 
-__all__ = ["columns"]
+__version__ = "0.1.0"
