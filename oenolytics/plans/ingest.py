@@ -19,7 +19,7 @@ from oenolytics.columns import EXPORT_HEADER, MEASUREMENTS, QUALITY
 from oenolytics.functions import export as X
 from oenolytics.session import fresh_dir
 from oenolytics.sources import snapshots
-from oenolytics.sources.export_lines import classify, good_rows, read_lines
+from oenolytics.sources.export_lines import classify, good_rows, read_lines, rows_where
 
 SAMPLE_FIELDS = [*(StructField(m, DoubleType()) for m in MEASUREMENTS), StructField(QUALITY, IntegerType())]
 
@@ -45,9 +45,8 @@ def parse_sample_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined(classified: DataFrame) -> DataFrame:
     """Data lines that cannot become sample rows, with the first rule each breaks."""
-    return classified.filter(F.col("kind") == X.BAD).select(
-        "line_id", "source_file", "line_no", "received_at", "value", "reason"
-    )
+    cols = ["line_id", "source_file", "line_no", "received_at", "value", "reason"]
+    return rows_where(classified, F.col("kind") == X.BAD, [F.col(c) for c in cols])
 
 
 def quarantine_sample_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +63,10 @@ def infer_schema(classified: DataFrame) -> DataFrame:
     'bigint' within 64 bits, else 'double' when all are decimal numbers, else
     'string'; a column with no non-empty field is 'string'.
     """
-    data = classified.filter(F.col("kind").isin(X.GOOD, X.BAD) & (X.field_count(F.col("line")) == X.N_FIELDS))
-    cells = data.select("cohort", F.posexplode(F.split("line", ";", -1)).alias("pos", "raw"))
+    line = F.col("line")
+    twelve_field_data = F.col("kind").isin(X.GOOD, X.BAD) & (X.field_count(line) == X.N_FIELDS)
+    # The fields of a qualifying line, none for the others (a generator, see rows_where).
+    cells = classified.select("cohort", F.posexplode(F.when(twelve_field_data, F.split(line, ";", -1))).alias("pos", "raw"))
     cells = cells.select("cohort", "pos", X.unquote(F.col("raw")).alias("f"))
     f = F.col("f")
     empty = f == ""

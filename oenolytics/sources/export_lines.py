@@ -7,7 +7,7 @@ damaged file cannot change the column types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -48,6 +48,17 @@ def classify(lines: DataFrame) -> DataFrame:
     )
 
 
+def rows_where(classified: DataFrame, condition: Column, cols: list[Column]) -> DataFrame:
+    """One row of ``cols`` for every line meeting ``condition``, none for the others.
+
+    Written as a generator over a one-row array rather than a filter: Catalyst
+    would push a filter on the line kind below the repartition towards the
+    scan and re-evaluate every parsing rule there, while a generator keeps the
+    rules where the lines are spread over all tasks, evaluated once per line.
+    """
+    return classified.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
+
+
 def good_rows(classified: DataFrame, keep: list[str]) -> DataFrame:
     """Typed sample rows of the good lines: kept columns, 11 measurements, score."""
-    return classified.filter(F.col("kind") == X.GOOD).select(*keep, *X.typed_columns(F.col("line")))
+    return rows_where(classified, F.col("kind") == X.GOOD, [F.col(k) for k in keep] + X.typed_columns(F.col("line")))
