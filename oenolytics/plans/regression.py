@@ -257,7 +257,7 @@ def alcohol_auc_tasty(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("alcohol"), threshold_label(QUALITY).cast("double").alias("label")
         )
         c = scored.agg(F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("n")).first()
-        auc = roc_auc(scored, "alcohol")
+        auc = roc_auc(scored, "alcohol", class_counts=(c["p"], c["n"]))
         rows.append((tag, c["p"], c["n"], auc, None if auc is None else 1.0 - auc))
     return rounded(diag.frame(spark, rows, [("cohort", "string"), ("n_pos", "bigint"), ("n_neg", "bigint"),
                                             ("auc", "double"), ("one_minus_auc", "double")]))
