@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oenolytics.columns import MEASUREMENTS, QUALITY, RED
+from oenolytics.columns import MEASUREMENTS, QUALITY, RED, WHITE
 from oenolytics.functions.labels import category_label, threshold_label
 from oenolytics.operators import diagnostics as diag
 from oenolytics.operators import models as M
@@ -118,7 +118,7 @@ def classify_tasty_red(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_tasty_white(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile white samples, then compare four classifiers for a score of at least 7."""
-    return classify_job(spark, {"white": read_cohort(spark, data_dir, "white")}, TASTY, profile_cohort=True).main
+    return classify_job(spark, {WHITE: read_cohort(spark, data_dir, WHITE)}, TASTY, profile_cohort=True).main
 
 
 def classify_tasty_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
