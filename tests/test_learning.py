@@ -181,3 +181,20 @@ def test_forest_probability_is_mean_of_tree_votes(spark, sf_small):
         raw = r["rawPrediction"].toArray()
         assert raw.sum() == pytest.approx(20.0)
         assert float(r["probability"][1]) == pytest.approx(raw[1] / 20.0, abs=1e-12)
+
+
+def test_multi_step_jobs_produce_their_side_tables(spark, sf_small):
+    red = {"red": C.read_cohort(spark, sf_small, "red")}
+    result = C.classify_job(spark, red, C.TASTY, profile_cohort=True)
+    assert set(result.sides) == {
+        "ranked_logistic_coefficients", "logistic_objective_history", "distinct_quality_count",
+        "quality_histogram", "quality_tasty_crosstab", "describe_quality",
+    }
+    for df in result.sides.values():
+        assert df.count() > 0
+    ranks = [r["rank"] for r in result.sides["ranked_logistic_coefficients"].orderBy("rank").collect()]
+    assert ranks == list(range(1, 12))
+    regress = R.regress_job(spark, R.stack_cohorts(red), residual_rows=True)
+    assert {"quality_correlations", "describe_training_rows", "linear_training_summary", "linear_coefficients",
+            "linear_objective_history", "tree_feature_importances", "training_residuals"} == set(regress.sides)
+    assert regress.sides["linear_coefficients"].count() == 12
