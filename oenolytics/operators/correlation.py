@@ -92,7 +92,12 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     schema = ("a int, b int, n bigint, sx double, sy double, sxx double, syy double, sxy double, "
               "min_x double, max_x double, min_y double, max_y double")
     parts = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).mapInPandas(_partial_moments(cols, shift), schema)
-    total = parts.groupBy("a", "b").agg(
+    # Every pair is listed once with empty moments, so an empty table still reports all pairs.
+    k = len(cols)
+    empty = df.sparkSession.createDataFrame(
+        [(a, b, 0, 0.0, 0.0, 0.0, 0.0, 0.0, float("inf"), float("-inf"), float("inf"), float("-inf"))
+         for a in range(k) for b in range(k)], schema)
+    total = parts.unionByName(empty).groupBy("a", "b").agg(
         F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in ("sx", "sy", "sxx", "syy", "sxy")],
         F.min("min_x").alias("min_x"), F.max("max_x").alias("max_x"),
         F.min("min_y").alias("min_y"), F.max("max_y").alias("max_y"),

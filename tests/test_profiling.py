@@ -105,3 +105,11 @@ def test_crosstab_keeps_null_row_and_zero_cells(spark):
     df = spark.createDataFrame([(3,), (None,), (8,), (8,)], "q int")
     got = {r["q"]: (r["lo"], r["hi"]) for r in crosstab(df, "q", F.when(F.col("q") >= 7, 1).otherwise(0), [0, 1], ["lo", "hi"]).collect()}
     assert got == {3: (1, 0), None: (1, 0), 8: (0, 2)}
+
+
+def test_correlation_matrix_of_empty_table_lists_every_pair(spark):
+    from oenolytics.operators.correlation import correlation_matrix
+    df = spark.createDataFrame([], "x double, y double, z double")
+    rows = correlation_matrix(df, ["x", "y", "z"]).collect()
+    assert len(rows) == 9
+    assert all(r["n_pairs"] == 0 and r["corr"] is None for r in rows)
