@@ -65,6 +65,17 @@ def one_hot(df: DataFrame, index_col: str, output_col: str, drop_last: bool = Tr
     return encoder.fit(df).transform(df)
 
 
+def one_hot_array(df: DataFrame, index_col: str, output_col: str, levels: int) -> DataFrame:
+    """One-hot arrays (last level dropped) for a known number of levels.
+
+    MLlib's encoder needs at least two levels; with fewer, every vector is
+    empty, which is what dropping the last (or only) level leaves.
+    """
+    if levels >= 2:
+        return one_hot(df, index_col, "_one_hot").withColumn(output_col, as_array("_one_hot")).drop("_one_hot")
+    return df.withColumn(output_col, F.array().cast("array<double>"))
+
+
 def feature_pipeline(label_input: str, features: list[str], label: str = "label", output: str = "features") -> Pipeline:
     """Index a label by frequency, then assemble the features; input columns are kept.
 

@@ -171,9 +171,9 @@ def one_hot_lab_code(spark: SparkSession, data_dir: str) -> DataFrame:
     white = read_cohort(spark, data_dir, WHITE).select(
         "sample_id", "measured_at", clean_lab_code("lab_code").alias("lab")
     ).filter(F.col("lab").isNotNull())
-    indexed = feat.index_by_frequency(white, white, "lab", "lab_index")
-    encoded = feat.one_hot(indexed, "lab_index", "lab_vec")
-    return encoded.select("sample_id", "measured_at", "lab", "lab_index", feat.as_array("lab_vec").alias("lab_vector"))
+    indexer = feat.frequency_indexer("lab", "lab_index").fit(white)
+    encoded = feat.one_hot_array(indexer.transform(white), "lab_index", "lab_vector", len(indexer.labels))
+    return encoded.select("sample_id", "measured_at", "lab", "lab_index", "lab_vector")
 
 
 ONE_HOT_LAB_CODE_SQL = """

@@ -114,6 +114,8 @@ def streaming_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_tasty_model(training_rows: DataFrame, model_dir: str) -> PipelineModel:
     """Fit assembler + logistic regression for a score of at least 7 and save it."""
     frame = training_rows.select(*MEASUREMENTS, threshold_label(QUALITY).cast("double").alias("label"))
+    present = {r["label"] for r in frame.groupBy("label").count().collect()}
+    M.check_trainable({("train", c): 1 for c in present})
     pipeline = Pipeline(stages=[assembler(MEASUREMENTS), M.classifier("logistic")])
     model = pipeline.fit(frame)
     model.write().save(model_dir)

@@ -72,3 +72,14 @@ def test_assembler_rejects_null_by_default(spark):
     with pytest.raises(Exception):
         feat.assemble(df, ["a", "b"]).collect()
     assert feat.assemble(df, ["a", "b"], handle_invalid="skip").count() == 0
+
+
+def test_one_hot_with_a_single_level_gives_empty_vectors(spark):
+    df = spark.createDataFrame([("LAB-01",), ("LAB-01",)], "lab string")
+    model = feat.frequency_indexer("lab", "i").fit(df)
+    out = feat.one_hot_array(model.transform(df), "i", "v", len(model.labels)).collect()
+    assert [r["v"] for r in out] == [[], []]
+    two = spark.createDataFrame([("A",), ("A",), ("B",)], "lab string")
+    model = feat.frequency_indexer("lab", "i").fit(two)
+    got = {r["lab"]: r["v"] for r in feat.one_hot_array(model.transform(two), "i", "v", 2).collect()}
+    assert got == {"A": [1.0], "B": [0.0]}
