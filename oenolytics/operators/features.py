@@ -43,7 +43,12 @@ def as_array(col: str) -> "F.Column":
 
 
 def frequency_indexer(input_col: str, output_col: str) -> StringIndexer:
-    """Maps values to 0.0, 1.0, ... by falling frequency, ties by value ascending."""
+    """Maps values to 0.0, 1.0, ... by falling frequency, ties by value ascending.
+
+    Fitting counts the values with a distributed aggregate; only the list of
+    distinct values (the model, one entry per category such as a laboratory
+    code or a 0/1 flag) comes back to the driver.
+    """
     return StringIndexer(
         inputCol=input_col, outputCol=output_col, stringOrderType="frequencyDesc", handleInvalid="error"
     )

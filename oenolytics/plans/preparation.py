@@ -167,7 +167,10 @@ FROM wine_white WHERE lab_code IS NOT NULL GROUP BY lab_code
 
 
 def one_hot_lab_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """White samples with their cleaned lab code, its frequency index and one-hot vector."""
+    """White samples with their cleaned lab code, its frequency index and one-hot vector.
+
+    The number of levels comes from the fitted index (one entry per laboratory).
+    """
     white = read_cohort(spark, data_dir, WHITE).select(
         "sample_id", "measured_at", clean_lab_code("lab_code").alias("lab")
     ).filter(F.col("lab").isNotNull())
