@@ -146,7 +146,8 @@ POOLED_QUALITY_CORRELATIONS_SQL = rounded_sql(_corr_with_quality_sql(STACKED, gr
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of every ordered pair of measurements and the score, per cohort."""
-    return rounded(by_cohort(read_cohorts(spark, data_dir), lambda df: correlation.correlation_matrix(df, PROFILED)))
+    stacked = stack_cohorts(read_cohorts(spark, data_dir))
+    return rounded(correlation.correlation_matrix(stacked, PROFILED, by="cohort", groups=[RED, WHITE]))
 
 
 CORRELATION_MATRIX_SQL = rounded_sql(f"""
