@@ -198,3 +198,16 @@ def test_multi_step_jobs_produce_their_side_tables(spark, sf_small):
     assert {"quality_correlations", "describe_training_rows", "linear_training_summary", "linear_coefficients",
             "linear_objective_history", "tree_feature_importances", "training_residuals"} == set(regress.sides)
     assert regress.sides["linear_coefficients"].count() == 12
+
+
+def test_concurrent_fits_keep_order_and_raise_failures(spark):
+    got = M.run_concurrently(spark, {"b": 2, "a": 1, "c": 3}, lambda k, v: (k, v * 10))
+    assert list(got) == ["b", "a", "c"] and got["a"] == ("a", 10)
+
+    def fail(k, v):
+        if k == "bad":
+            raise ValueError("no rows")
+        return v
+
+    with pytest.raises(ValueError, match="no rows"):
+        M.run_concurrently(spark, {"ok": 1, "bad": 2}, fail)
