@@ -1,0 +1,44 @@
+"""Connected components of a graph that is far larger than one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oenolytics.llm.common import saved
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node`` and ``root`` (smallest node reachable) of every node in the links ``a``, ``b``.
+
+    Alternates two steps until nothing changes: every node hands its larger neighbours,
+    then its smaller ones, to the smallest of all. The number of links never grows, and
+    chains shorten to stars in a few rounds. Roots are not linked to themselves, so they
+    do not appear as ``node``.
+    """
+    links = saved(_down(links), "links")
+    before = None
+    while True:
+        links = saved(_small_star(_large_star(links)), "links")
+        after = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if after == before:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        before = after
+
+
+def _down(links: DataFrame) -> DataFrame:
+    """Each link once, from the larger node ``a`` to the smaller ``b``."""
+    ordered = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    return ordered.where("a != b").distinct()
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lowest = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
+    return _down(both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    lowest = links.groupBy("a").agg(F.min("b").alias("low"))
+    moved = links.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return _down(moved.unionByName(lowest.select("a", F.col("low").alias("b"))))
