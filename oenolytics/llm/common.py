@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from oenolytics.session import fresh_dir
@@ -22,6 +24,19 @@ def saved(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_by_key(df: DataFrame, key: str, kind: str) -> DataFrame:
+    """Like :func:`saved`, in buckets of the key, so that joins on it leave these rows where they are."""
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"{kind}_{uuid.uuid4().hex}"
+    writer = df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key)
+    writer.option("path", fresh_dir(spark, kind)).saveAsTable(name)
+    table = spark.table(name)
+    table.schema  # resolved now, so the name is no longer needed; the files stay
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def without(df: DataFrame, *names: str) -> DataFrame:
     """The frame without columns of these names, whatever their case."""
     taken = {n.lower() for n in names}

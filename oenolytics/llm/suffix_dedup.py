@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oenolytics.llm.common import saved, without
+from oenolytics.llm.common import saved, saved_by_key, without
 from oenolytics.llm.suffix_order import suffix_order
 
 GRAM = 32  # bytes of a hash
@@ -117,27 +117,28 @@ def _columns(parts: list[tuple]) -> pd.DataFrame:
 
 def _segment_texts(rows: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The bytes of one copy of each wanted segment."""
-    per_row = wanted.groupBy("_row").agg(F.collect_list(F.struct("start", "n", "anchor", "checksum", "copies")).alias("wanted"))
+    fields = ["start", "n", "anchor", "checksum", "copies"]
+    per_row = wanted.groupBy("_row").agg(F.flatten(F.collect_list(F.array(*fields))).alias("wanted"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out, held = [], 0
             for text, parts in zip(batch["text"], batch["wanted"]):
                 data = text.encode("utf-8", "replace")
-                for p in parts:
-                    out.append((p["anchor"], p["checksum"], p["copies"], data[p["start"]:p["start"] + p["n"] + length - 1]))
-                    held += len(out[-1][3])
-                if held > 1 << 23:
+                for start, n, anchor, checksum, copies in parts.reshape(-1, len(fields)).tolist():
+                    out.append((anchor, checksum, copies, data[start:start + n + length - 1]))
+                    held += n + length
+                if held > 1 << 22:
                     yield pd.DataFrame(out, columns=["anchor", "checksum", "copies", "bytes"])
                     out, held = [], 0
             if out:
                 yield pd.DataFrame(out, columns=["anchor", "checksum", "copies", "bytes"])
 
-    return rows.select("_row", "text").join(per_row, "_row").select("text", "wanted").mapInPandas(
+    return rows.select("_row", "text").join(per_row.hint("shuffle_hash"), "_row").select("text", "wanted").mapInPandas(
         cut, "anchor long, checksum long, copies long, bytes binary")
 
 
-def _search_shards(parts: DataFrame, shards: int, length: int, load: int = 1 << 23) -> DataFrame:
+def _search_shards(parts: DataFrame, shards: int, length: int, load: int = 1 << 21) -> DataFrame:
     """Ranges ``low`` to ``high`` of repeated strings in each segment (``anchor``, ``checksum``).
 
     A task sorts its shard in loads of about ``load`` bytes, cut between hashes.
@@ -174,7 +175,7 @@ def mark_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 25)
     """
     if length <= GRAM:
         raise ValueError(f"length must exceed {GRAM} bytes")
-    rows = saved(without(docs, "repeats").withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    rows = saved_by_key(without(docs, "repeats").withColumn("_row", F.monotonically_increasing_id()), "_row", "numbered_documents")
     filed = saved(_file_segments(rows, length), "segments")
     kinds = filed.groupBy("anchor", "checksum").agg(
         F.count("*").alias("copies"), F.sum("times").alias("times"), F.min(F.struct("_row", "start", "n")).alias("first"))
@@ -188,7 +189,7 @@ def mark_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 25)
         "_row", (F.col("start") + F.col("low")).alias("from"), (F.col("start") + F.col("high") + length - 1).alias("to"))
     per_row = spans.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("repeats"))
     flat = F.flatten(F.transform("repeats", lambda s: F.array(s["from"], s["to"])))
-    return rows.join(per_row.select("_row", flat.alias("repeats")), "_row", "left").drop("_row")
+    return rows.join(per_row.select("_row", flat.alias("repeats")).hint("shuffle_hash"), "_row", "left").drop("_row")
 
 
 def _runs(repeats: np.ndarray | None) -> list[tuple[int, int]]:
