@@ -1,6 +1,6 @@
 """Pearson correlations over pairwise-complete rows, all in one aggregate.
 
-A row with a null on either side is dropped from that pair only (never read as
+A row with a null or NaN on either side is dropped from that pair only (never read as
 0). A constant side or fewer than two pairs gives null instead of an error:
 the co-moments come from the ``regr_*`` aggregates and the ratio from
 ``try_divide``. One scan covers every pair, whatever their number.
@@ -16,9 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def known(name: str) -> Column:
+    """The column as a double, null where it is not a number."""
+    value = F.col(name).cast("double")
+    return F.when(~F.isnan(value), value)
+
+
 def pearson(a: str, b: str) -> Column:
     """Aggregate expression: Pearson r of two columns, clamped to [-1, 1]."""
-    x, y = F.col(a), F.col(b)
+    x, y = known(a), known(b)
     if a == b:
         return F.when(F.regr_sxx(y, x) > 0, F.lit(1.0)).cast("double")
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
@@ -26,8 +32,8 @@ def pearson(a: str, b: str) -> Column:
 
 
 def pair_count(a: str, b: str) -> Column:
-    """Aggregate expression: rows where both columns are non-null."""
-    return F.regr_count(F.col(b), F.col(a))
+    """Aggregate expression: rows where both columns hold a number."""
+    return F.regr_count(known(b), known(a))
 
 
 def target_correlations(df: DataFrame, cols: list[str], target: str) -> DataFrame:
@@ -91,12 +97,12 @@ def correlation_matrix(df: DataFrame, cols: list[str], by: str | None = None, gr
     is listed, even for a group without rows.
     """
     key = F.col(by).cast("string") if by else F.lit("")
-    means = df.groupBy(key.alias("_g")).agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).collect()
+    means = df.groupBy(key.alias("_g")).agg(*[F.avg(known(c)).alias(c) for c in cols]).collect()
     shifts = {r["_g"]: [float(r[c]) if r[c] is not None else 0.0 for c in cols] for r in means}
     names = list(groups) if groups is not None else ([""] if not by else sorted(shifts))
     schema = ("_g string, a int, b int, n bigint, sx double, sy double, sxx double, syy double, sxy double, "
               "min_x double, max_x double, min_y double, max_y double")
-    rows = df.select(key.alias("_g"), *[F.col(c).cast("double").alias(c) for c in cols])
+    rows = df.select(key.alias("_g"), *[known(c).alias(c) for c in cols])
     parts = rows.mapInPandas(_partial_moments(cols, shifts), schema)
     # Every pair of every group is listed once with empty moments, so a group without rows still reports all pairs.
     k = len(cols)

@@ -23,10 +23,13 @@ from pyspark.sql import Column, DataFrame
 from oenolytics.columns import PROFILED
 from oenolytics.functions.labels import split_side
 from oenolytics.operators.features import assemble, complete_rows
-from oenolytics.operators.partitioning import spread
 
 SEED = 2018
 
+#: Session settings: partitions of a learning frame, and fits of one job that run side by side.
+PARTITIONS_SETTING, DEFAULT_PARTITIONS = "oenolytics.learning.partitions", 16
+PARALLEL_FITS_SETTING, DEFAULT_PARALLEL_FITS = "oenolytics.learning.parallelFits", 2
+
 CLASSIFIER_KINDS = ["logistic", "tree", "forest", "gbt"]
 REGRESSOR_KINDS = ["linear", "tree", "gbt"]
 ALL_REGRESSOR_KINDS = ["linear", "tree", "forest", "gbt"]
@@ -84,21 +87,24 @@ def learning_frame(
     Rows missing the score or any measurement are left out first, so the
     assembler never meets a null. The label is cast directly (1 stays the
     positive class); the split comes from the key's hash, not from row order.
+
+    Rows are dealt by the hash of ``sample_id`` and sorted, so that samples and
+    split points of tree models don't depend on how the input was stored. The
+    number of partitions comes from ``oenolytics.learning.partitions`` (16); on
+    large data set it to a multiple of the cluster's cores, and keep it for
+    fits that must be comparable.
     """
-    rows = complete_rows(stacked, list(required)).select(
+    parts = int(stacked.sparkSession.conf.get(PARTITIONS_SETTING, str(DEFAULT_PARTITIONS)))
+    dealt = complete_rows(stacked, list(required)).repartition(parts, "sample_id")
+    rows = dealt.sortWithinPartitions("cohort", "sample_id", "measured_at").select(
         *keep, split_side().alias("split"), label.cast("double").alias("label"), *features
     )
     return assemble(rows, list(features), "features").select(*keep, "split", "label", "features")
 
 
 def persist(df: DataFrame) -> DataFrame:
-    """Keep a frame that several fits share; spills to disk rather than failing.
-
-    A frame with fewer partitions than the cluster has task slots is spread
-    out first, so every training pass (one per optimizer step or tree level)
-    uses all executors; a frame that is already wide keeps its partitioning.
-    """
-    return spread(df).persist(StorageLevel.MEMORY_AND_DISK)
+    """Keep a frame that several fits share; spills to disk rather than failing."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def side_counts(frame: DataFrame) -> dict[tuple[str, float], int]:
@@ -124,11 +130,13 @@ def run_concurrently(spark, tasks: dict, work, parallelism: int | None = None) -
     Independent fits of one job (four classifiers, three inputs) are many
     small Spark jobs each; submitting them side by side, as MLlib's own
     model selection does, lets their stages share the executors instead of
-    waiting on each other's scheduling. Results come back by key, in order.
+    waiting on each other's scheduling. Each fit caches its own training data, so
+    only ``oenolytics.learning.parallelFits`` (2) run at a time unless
+    ``parallelism`` is given. Results come back by key, in order.
     """
     if not tasks:
         return {}
-    size = parallelism or len(tasks)
+    size = parallelism or int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS)))
     with ThreadPoolExecutor(max_workers=size) as pool:
         target = inheritable_thread_target(spark)(work)
         futures = {k: pool.submit(target, k, v) for k, v in tasks.items()}

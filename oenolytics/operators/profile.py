@@ -88,11 +88,12 @@ def repeated_rows(df: DataFrame, row_cols: list[str], key: str, vector_cols: lis
     """Rows, distinct rows, distinct keys and distinct measurement vectors.
 
     Null equals null in every comparison: a struct with null fields is itself
-    not null, so ``count(DISTINCT struct(...))`` counts each distinct row once.
+    not null, so ``count(DISTINCT struct(...))`` counts each distinct vector once.
+    Full rows are shuffled once; the other counts read the distinct rows.
     """
-    return df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct(*row_cols)).alias("n_distinct_rows"),
+    return df.groupBy(*row_cols).agg(F.count(F.lit(1)).alias("_copies")).agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("n_rows"),
+        F.count(F.lit(1)).alias("n_distinct_rows"),
         F.count_distinct(F.col(key)).alias("n_sample_ids"),
         F.count_distinct(F.struct(*vector_cols)).alias("n_distinct_vectors"),
     )

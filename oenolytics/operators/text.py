@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -53,14 +54,12 @@ def top_words(lines: DataFrame, k: int = 100, text: str = "value") -> DataFrame:
 def _local_heavy_hitters(eps: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = None
-        n = 0
         for pdf in batches:
-            n += len(pdf)
             vc = pdf["word"].value_counts()
             totals = vc if totals is None else totals.add(vc, fill_value=0)
-        if totals is None or n == 0:
+        if totals is None:
             return
-        kept = totals[totals > eps * n]
+        kept = totals.nlargest(math.ceil(1 / eps))
         yield pd.DataFrame({"word": kept.index.astype(str), "count": kept.values.astype("int64")})
 
     return run
@@ -69,11 +68,10 @@ def _local_heavy_hitters(eps: float):
 def approx_top_words(lines: DataFrame, k: int = 100, eps: float = 0.0004, text: str = "value") -> DataFrame:
     """The k most frequent non-empty tokens from per-partition heavy-hitter summaries.
 
-    Each partition counts its own tokens and keeps only words above ``eps`` of
-    its token count; the summaries are then added up per word. A word loses at
-    most ``eps`` of each partition's tokens, so every estimate lies within
-    ``eps · N`` below the true count, and the shuffle carries at most
-    ``1 / eps`` words per partition however large the vocabulary grows.
+    Each partition counts its own tokens and keeps its ``1 / eps`` most frequent
+    words; the summaries are then added up per word. A word that a partition
+    leaves out has at most ``eps`` of its tokens, so every estimate lies within
+    ``eps · N`` below the true count, even where all words are equally frequent.
     """
     words = tokens(lines, text).filter(F.col("word") != "")
     summaries = words.mapInPandas(_local_heavy_hitters(eps), "word string, count bigint")

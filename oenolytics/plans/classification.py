@@ -113,22 +113,22 @@ def classify_job(spark: SparkSession, tables: dict[str, DataFrame], task: str, p
 
 def classify_tasty_red(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile red samples, then compare four classifiers for a score of at least 7."""
-    return classify_job(spark, {RED: read_cohort(spark, data_dir, RED)}, TASTY, profile_cohort=True).main
+    return classify_job(spark, {RED: read_cohort(spark, data_dir, RED)}, TASTY, profile_cohort=True).saved(spark, "classify_tasty_red")
 
 
 def classify_tasty_white(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile white samples, then compare four classifiers for a score of at least 7."""
-    return classify_job(spark, {WHITE: read_cohort(spark, data_dir, WHITE)}, TASTY, profile_cohort=True).main
+    return classify_job(spark, {WHITE: read_cohort(spark, data_dir, WHITE)}, TASTY, profile_cohort=True).saved(spark, "classify_tasty_white")
 
 
 def classify_tasty_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack both cohorts and compare four classifiers for a score of at least 7."""
-    return classify_job(spark, read_cohorts(spark, data_dir), TASTY).main
+    return classify_job(spark, read_cohorts(spark, data_dir), TASTY).saved(spark, "classify_tasty_pooled")
 
 
 def classify_wine_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare four classifiers telling red (1) from white (0), each row tagged by its own table."""
-    return classify_job(spark, read_cohorts(spark, data_dir), WINE_TYPE).main
+    return classify_job(spark, read_cohorts(spark, data_dir), WINE_TYPE).saved(spark, "classify_wine_type")
 
 
 def _single(spark: SparkSession, data_dir: str, task: str, kind: str) -> DataFrame:

@@ -7,7 +7,7 @@ has a reference SQL statement next to it that states the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oenolytics.columns import PROFILED, QUALITY, RED, SAMPLE_COLUMNS, WHITE
@@ -212,6 +212,35 @@ FROM {STACKED} GROUP BY cohort, producer_id
 """, ["mean_quality", "tasty_share"])
 
 
+def rank_producers(stacked: DataFrame, min_scored: int = 20, threshold: int = 7) -> DataFrame:
+    """Producers of each cohort by the share of their scored samples of at least ``threshold``.
+
+    Samples without a producer or score don't count, and producers with fewer than
+    ``min_scored`` others take no rank. Ties go to more samples, then to the smaller id.
+    """
+    scored = stacked.where(F.col("producer_id").isNotNull() & F.col(QUALITY).isNotNull())
+    shares = scored.groupBy("cohort", "producer_id").agg(
+        F.count(F.lit(1)).alias("n_scored"), F.count_if(F.col(QUALITY) >= threshold).alias("n_tasty"))
+    ranked = shares.where(F.col("n_scored") >= min_scored).withColumn("tasty_share", F.col("n_tasty") / F.col("n_scored"))
+    order = Window.partitionBy("cohort").orderBy(F.desc("tasty_share"), F.desc("n_scored"), "producer_id")
+    return ranked.select("cohort", F.row_number().over(order).alias("rank"), "producer_id", "n_scored", "n_tasty", "tasty_share")
+
+
+def tasty_by_producer_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Producers with at least 20 scored samples, ranked by their share of scores of at least 7."""
+    return rank_producers(stack_cohorts(read_cohorts(spark, data_dir)))
+
+
+TASTY_BY_PRODUCER_LEADERBOARD_SQL = """
+SELECT cohort, row_number() OVER (PARTITION BY cohort ORDER BY n_tasty / n_scored DESC, n_scored DESC, producer_id)::INT AS rank,
+       producer_id, n_scored, n_tasty, n_tasty / n_scored AS tasty_share
+FROM (SELECT cohort, producer_id, count(*) AS n_scored, count(*) FILTER (quality >= 7) AS n_tasty
+      FROM (SELECT 'red' AS cohort, * FROM wine_red UNION ALL SELECT 'white' AS cohort, * FROM wine_white)
+      WHERE producer_id IS NOT NULL AND quality IS NOT NULL GROUP BY ALL)
+WHERE n_scored >= 20
+"""
+
+
 def vintage_quality_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples per cohort, harvest year and score combination that occurs."""
     stacked = stack_cohorts(read_cohorts(spark, data_dir))

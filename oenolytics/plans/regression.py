@@ -91,17 +91,17 @@ def regress_job(spark: SparkSession, stacked: DataFrame, residual_rows: bool = F
 
 def regress_quality_red(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate red measurements with the score, then compare three regressors."""
-    return regress_job(spark, stack_cohorts({RED: read_cohort(spark, data_dir, RED)}), residual_rows=True).main
+    return regress_job(spark, stack_cohorts({RED: read_cohort(spark, data_dir, RED)}), residual_rows=True).saved(spark, "regress_quality_red")
 
 
 def regress_quality_white(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate white measurements with the score, then compare three regressors."""
-    return regress_job(spark, stack_cohorts({WHITE: read_cohort(spark, data_dir, WHITE)})).main
+    return regress_job(spark, stack_cohorts({WHITE: read_cohort(spark, data_dir, WHITE)})).saved(spark, "regress_quality_white")
 
 
 def regress_quality_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack both cohorts, then compare three regressors of the score."""
-    return regress_job(spark, stack_cohorts(read_cohorts(spark, data_dir))).main
+    return regress_job(spark, stack_cohorts(read_cohorts(spark, data_dir))).saved(spark, "regress_quality_pooled")
 
 
 def _single(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

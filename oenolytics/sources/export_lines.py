@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from oenolytics.functions import export as X
-from oenolytics.operators.partitioning import spread
 from oenolytics.sources.tables import table_path
 
 LINES_SCHEMA = StructType([
@@ -32,10 +31,9 @@ def classify(lines: DataFrame) -> DataFrame:
     """Every line with its cohort, cleaned text (``line``), ``kind`` and ``reason``.
 
     ``kind`` is blank, header, good or bad; ``reason`` is the first rule a bad
-    line breaks (null otherwise). Parsing is CPU-bound, so a narrow input is
-    spread over all task slots first.
+    line breaks (null otherwise). Lines are parsed where they are scanned.
     """
-    staged = spread(lines).select(
+    staged = lines.select(
         "*", X.cohort_of("source_file").alias("cohort"), X.clean_line("value").alias("line")
     )
     line = F.col("line")
@@ -52,9 +50,8 @@ def rows_where(classified: DataFrame, condition: Column, cols: list[Column]) ->
     """One row of ``cols`` for every line meeting ``condition``, none for the others.
 
     Written as a generator over a one-row array rather than a filter: Catalyst
-    would push a filter on the line kind below the repartition towards the
-    scan and re-evaluate every parsing rule there, while a generator keeps the
-    rules where the lines are spread over all tasks, evaluated once per line.
+    would push a filter on the line kind towards the scan and evaluate every
+    parsing rule there again, while a generator evaluates them once per line.
     """
     return classified.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
 

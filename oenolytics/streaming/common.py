@@ -1,11 +1,11 @@
-"""Stream sources, the keyed upsert sink and running a stream to the end of its input."""
+"""Stream sources, the versioned sink and running a stream to the end of its input."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from oenolytics.session import is_dir
 from oenolytics.sources import snapshots
@@ -35,29 +35,28 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
         raise RuntimeError(f"stream failed: {error}")
 
 
-def upsert_by_key(root: str, keys: list[str]):
-    """A foreachBatch function replacing the rows of the batch's keys in a snapshot table.
+def append_versions(root: str):
+    """A foreachBatch function that adds each micro-batch to a table as a version of its own.
 
-    Keys match null-safely (a null score is its own key). Version ``epoch``
-    is built from the newest version before it, so a replayed micro-batch
-    writes the same version again.
+    A version holds only the rows of its batch; a replayed batch writes the same version again.
     """
 
-    janitor = snapshots.VersionJanitor(root)
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        snapshots.write_version(batch, root, epoch_id)
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        base = snapshots.latest_version(spark, root, below=epoch_id)
-        current = snapshots.read_version(spark, root, base, batch.schema)
-        renamed = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-        cond = [current[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
-        kept = current.join(renamed, cond, "left_anti")
-        snapshots.write_version(kept.unionByName(batch), root, epoch_id)
-        janitor.wrote(spark, epoch_id, base)
+    return append
 
-    return upsert
 
+def read_latest(spark: SparkSession, root: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The newest row of each key over all committed versions (empty before the first batch).
 
-def read_table(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Newest committed version of a snapshot table (empty before the first batch)."""
-    return snapshots.read_version(spark, root, snapshots.latest_version(spark, root), schema)
+    Keys match null-safely: a null score is its own key.
+    """
+    versions = snapshots.committed_versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    paths = [snapshots.version_path(root, v) for v in versions]
+    rows = spark.read.schema(StructType([*schema, StructField("v", LongType())])).option("basePath", root).parquet(*paths)
+    rest = [f.name for f in schema if f.name not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "v").alias("_row"))
+    return newest.select(*keys, "_row.*").select(*schema.names)

@@ -19,11 +19,7 @@ from oenolytics.session import fresh_dir
 from oenolytics.sources import snapshots
 from oenolytics.sources.export_lines import LINES_SCHEMA
 from oenolytics.sources.tables import COHORT_TABLES, SAMPLE_SCHEMA, table_path, read_cohorts, stack_cohorts
-from oenolytics.streaming.common import read_stream, read_table, run_to_end, upsert_by_key
-
-# Late rows reach back at most 120 days; one more day of slack keeps every
-# such row's day open, so none is dropped.
-LATE_ROWS_DELAY = "121 days"
+from oenolytics.streaming.common import append_versions, read_latest, read_stream, run_to_end
 
 WORD_COUNTS_SCHEMA = StructType([StructField("word", StringType()), StructField("count", LongType())])
 HISTOGRAM_SCHEMA = StructType([StructField("cohort", StringType()), StructField(QUALITY, IntegerType()), StructField("n", LongType())])
@@ -48,11 +44,11 @@ def cohort_sources(data_dir: str) -> dict[str, str]:
 
 
 def word_count_stream(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
-    """Running token counts of note lines; each micro-batch upserts the words it changed."""
+    """Running token counts of note lines; each micro-batch adds the words it changed."""
     lines = read_stream(spark, source, LINES_SCHEMA, files_per_batch)
     counts = T.word_counts(lines)
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(upsert_by_key(root, ["word"])), checkpoint)
-    return read_table(spark, root, WORD_COUNTS_SCHEMA)
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(append_versions(root)), checkpoint)
+    return read_latest(spark, root, WORD_COUNTS_SCHEMA, ["word"])
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +61,8 @@ def histogram_stream(spark: SparkSession, sources: dict[str, str], root: str, ch
     """Running sample counts per cohort and score (null its own score)."""
     rows = cohort_streams(spark, sources, files_per_batch)
     counts = rows.groupBy("cohort", QUALITY).agg(F.count(F.lit(1)).alias("n"))
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(upsert_by_key(root, ["cohort", QUALITY])), checkpoint)
-    return read_table(spark, root, HISTOGRAM_SCHEMA)
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(append_versions(root)), checkpoint)
+    return read_latest(spark, root, HISTOGRAM_SCHEMA, ["cohort", QUALITY])
 
 
 def streaming_quality_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,30 +71,19 @@ def streaming_quality_histogram(spark: SparkSession, data_dir: str) -> DataFrame
     return histogram_stream(spark, cohort_sources(data_dir), f"{base}/table", f"{base}/checkpoint")
 
 
-def utc_instant(ntz: str) -> F.Column:
-    """The instant of a UTC wall-clock timestamp, whatever the session time zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(ntz)))
-
-
 def intake_stream(spark: SparkSession, sources: dict[str, str], root: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Daily counts and score sums per cohort by measurement day, late rows folded in.
 
-    The watermark trails the newest measurement by more than the latest
-    possible arrival, so a day's state stays open for every late row and is
-    released after that; the score is summed as an integer, so the mean is
-    exact whatever the batching.
+    The state is one row per cohort and day, small enough to keep for good, so no row
+    is ever too late, whatever order the tables' files are read in. The score is summed
+    as an integer, so the mean is exact whatever the batching.
     """
-    rows = cohort_streams(spark, sources, files_per_batch).withColumn("event", utc_instant("measured_at"))
-    daily = (
-        rows.withWatermark("event", LATE_ROWS_DELAY)
-        .groupBy("cohort", F.window("event", "1 day"), F.to_date("measured_at").alias("day"))
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.count(QUALITY).alias("n_scored"),
-             F.sum(F.col(QUALITY).cast("bigint")).alias("sum_quality"))
-        .select("cohort", "day", "n_rows", "n_scored", "sum_quality")
-    )
-    run_to_end(daily.writeStream.outputMode("update").foreachBatch(upsert_by_key(root, ["cohort", "day"])), checkpoint)
-    state = read_table(spark, root, INTAKE_STATE_SCHEMA)
+    rows = cohort_streams(spark, sources, files_per_batch)
+    daily = rows.groupBy("cohort", F.to_date("measured_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(QUALITY).alias("n_scored"),
+        F.sum(F.col(QUALITY).cast("bigint")).alias("sum_quality"))
+    run_to_end(daily.writeStream.outputMode("update").foreachBatch(append_versions(root)), checkpoint)
+    state = read_latest(spark, root, INTAKE_STATE_SCHEMA, ["cohort", "day"])
     return state.select(
         "cohort", "day", "n_rows", "n_scored",
         F.try_divide(F.col("sum_quality").cast("double"), F.col("n_scored")).alias("mean_quality"),
