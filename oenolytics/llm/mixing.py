@@ -50,7 +50,6 @@ def mix_sources(
     docs: DataFrame,
     weights: tuple[float, ...] = (5, 2, 1),
     max_repeats: int = 3,
-    rows_per_slice: int = 10_000,
     seed: int = 17,
 ) -> DataFrame:
     """Every document with the number of times the mix plays it.
@@ -60,8 +59,8 @@ def mix_sources(
     ``taken`` (words played) and ``first_finish`` (virtual finish time of the first copy).
 
     The order within a source is a hash of ``seed``, id and text, so reruns agree. A
-    source of any size is summed in slices of that order of about ``rows_per_slice``
-    rows, never in one task. A null text has size 0, a null source is a source of its
+    source of any size is summed in slices of that order, never in one task; there are
+    about as many slices as rows in a slice. A null text has size 0, a null source is a source of its
     own, repeated rows count as separate documents, an empty table gives an empty
     result, and an input column with the name of an added one is replaced.
     """
@@ -72,7 +71,7 @@ def mix_sources(
         order.alias("_order"),
     )
     sizes = saved(played.select("source", "size", "_order"), "mix_sizes")
-    slices = max(1, math.ceil(sizes.count() / rows_per_slice))
+    slices = 1 + math.isqrt(sizes.count())
     in_slice = F.floor(F.col("_order") * slices).alias("_slice")
 
     # Words of each source before each slice, from one row per source and slice.
