@@ -38,7 +38,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The training mix in playing order: sources weigh 5, 2, 1 in turn, and none plays over three times."""
-    return mixing.play(mixing.mix_sources(docs))
+    return mixing.play(mixing.mix_sources(docs, played_only=True))
 
 
 STAGES = [

@@ -51,6 +51,7 @@ def mix_sources(
     weights: tuple[float, ...] = (5, 2, 1),
     max_repeats: int = 3,
     seed: int = 17,
+    played_only: bool = False,
 ) -> DataFrame:
     """Every document with the number of times the mix plays it.
 
@@ -62,7 +63,8 @@ def mix_sources(
     source of any size is summed in slices of that order, never in one task; there are
     about as many slices as rows in a slice. A null text has size 0, a null source is a source of its
     own, repeated rows count as separate documents, an empty table gives an empty
-    result, and an input column with the name of an added one is replaced.
+    result, and an input column with the name of an added one is replaced. With
+    ``played_only``, slices that begin after the end of the mix are left out early.
     """
     order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(2**53)
     played = without(docs, *RESULTS).select(
@@ -82,6 +84,8 @@ def mix_sources(
     schedule = saved(_join_source(offsets, targets), "mix_schedule")
 
     end = _end_of_budget(_finish_times(sizes, schedule, in_slice), max_repeats, slices)
+    if played_only:
+        schedule = schedule.where(F.col("_before") <= end * F.col("target"))
     finished = [(F.col("first_finish") + k * F.col("source_size") / F.col("target") <= end).cast("int") for k in range(max_repeats)]
     return (
         _finish_times(played, schedule, in_slice)
