@@ -92,8 +92,8 @@ class LanguageModels:
 def estimate(languages: list[str], grams: np.ndarray, counts: np.ndarray, discount: float = 0.75) -> LanguageModels:
     """Interpolated Kneser-Ney models from counts of three-letter grams, by gram and language.
 
-    A shorter gram counts the different letters seen before it. A model's limit lies half-way
-    between its cross-entropy on its own language and its lowest on another.
+    A shorter gram counts the different letters seen before it. A model's limit is its lowest
+    cross-entropy on the text of another language, so documents in two languages stay below it.
     """
     floor = 1.0 / (len(np.unique(grams & (2**BITS - 1))) + 1)  # an even chance for every letter, and one unseen
     tables, levels = [grams], [counts.astype(float)]
@@ -129,7 +129,7 @@ def estimate(languages: list[str], grams: np.ndarray, counts: np.ndarray, discou
     fit = -(counts.T @ values[2]) / np.maximum(counts.sum(axis=0), 1)[:, None]  # of text by row, under the model by column
     own = np.diag(fit)
     other = np.where(np.eye(len(languages), dtype=bool), np.inf, fit).min(axis=0)
-    limits = np.where(np.isfinite(other), (own + np.maximum(other, own)) / 2, np.log(1 / floor))
+    limits = np.where(np.isfinite(other), np.maximum(other, own), np.log(1 / floor))
     return LanguageModels(languages, tables, values, backoffs, limits)
 
 
