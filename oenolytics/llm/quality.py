@@ -100,10 +100,9 @@ def fit_quality(labelled: DataFrame, max_rows: int = 20_000) -> QualityModel | N
     quantile that leaves the share of bad documents below it.
     """
     known = labelled.where("quality in (0, 1)")
-    sides = [
-        known.where(F.col("quality") == q).select("features").orderBy(F.xxhash64("features")).limit(max_rows).toPandas()["features"]
-        for q in (0, 1)
-    ]
+    chosen = [known.where(F.col("quality") == q).select("features").orderBy(F.xxhash64("features")).limit(max_rows) for q in (0, 1)]
+    # Saved first: collected at once, every task would send the driver rows of its own.
+    sides = [saved(rows, "quality_sample").toPandas()["features"] for rows in chosen]
     if not all(map(len, sides)):
         return None
     bad, good = (np.stack(list(s)) for s in sides)
