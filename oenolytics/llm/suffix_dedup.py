@@ -3,7 +3,9 @@
 Every string of ``length`` bytes is filed under the smallest hash within it, so equal
 strings meet wherever they stand. Stretches whose strings share that hash form a segment.
 Segments whose hash occurs once hold nothing repeated; the others are dealt to shards by
-hash, each different one once, and suffix sorting finds the strings that repeat.
+hash, each different one once, and suffix sorting finds the strings that repeat. A hash
+whose different segments are too many for one task, as a passage known to millions of
+documents makes, has its strings counted one by one instead.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oenolytics.llm.common import saved, saved_by_key, without
@@ -166,12 +168,35 @@ def _search_shards(parts: DataFrame, shards: int, length: int, load: int = 1 <<
     return dealt.mapInPandas(search, "anchor long, checksum long, low int, high int")
 
 
-def mark_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 25) -> DataFrame:
+def _count_strings(parts: DataFrame, length: int) -> DataFrame:
+    """The same ranges as :func:`_search_shards`, from counts of all strings by a digest of 128 bits.
+
+    This takes many times the room of the segments, but no task holds more than a few of them.
+    """
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for anchor, checksum, copies, data in batch[["anchor", "checksum", "copies", "bytes"]].itertuples(index=False):
+                digests = [xxhash.xxh3_128_digest(data[at:at + length]) for at in range(len(data) - length + 1)]
+                yield pd.DataFrame({"anchor": anchor, "checksum": checksum, "at": np.arange(len(digests)), "copies": copies, "digest": digests})
+
+    strings = saved(parts.mapInPandas(digest, "anchor long, checksum long, at int, copies long, digest binary"), "counted_strings")
+    again = strings.groupBy("digest").agg(F.sum("copies").alias("all")).where("all > 1").select("digest")
+    segment = Window.partitionBy("anchor", "checksum").orderBy("at")
+    run = (F.col("at") - F.row_number().over(segment)).alias("run")
+    ranges = strings.join(again, "digest").select("anchor", "checksum", "at", run).groupBy("anchor", "checksum", "run")
+    return ranges.agg(F.min("at").alias("low"), (F.max("at") + 1).alias("high")).drop("run")
+
+
+def mark_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 25, crowd_bytes: int = 1 << 22) -> DataFrame:
     """Documents with the column ``repeats``: start and end bytes, in turn, of all repeated passages of ``text``.
 
     A byte counts if a string of ``length`` bytes that covers it also starts anywhere else in
     the corpus, the same document included. Texts are taken as UTF-8; a null text is empty.
     Repeated rows repeat each other. Other columns pass through; one named ``repeats`` is replaced.
+
+    Tasks sort about ``shard_bytes`` each. Segments that share a hash are sorted together up to
+    ``crowd_bytes``; beyond that their strings are counted, with the same result.
     """
     if length <= GRAM:
         raise ValueError(f"length must exceed {GRAM} bytes")
@@ -180,10 +205,14 @@ def mark_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 25)
     kinds = filed.groupBy("anchor", "checksum").agg(
         F.count("*").alias("copies"), F.sum("times").alias("times"), F.min(F.struct("_row", "start", "n")).alias("first"))
     kinds = saved(kinds, "segment_kinds")
-    shared = kinds.groupBy("anchor").agg(F.sum("times").alias("all")).where("all > 1").select("anchor")
-    wanted = saved(kinds.join(shared, "anchor").select("anchor", "checksum", "copies", "first.*"), "shared_segments")
-    total = wanted.agg(F.sum(F.col("n") + length)).first()[0] or 0
-    ranges = saved(_search_shards(_segment_texts(rows, wanted, length), 1 + total // shard_bytes, length), "repeated_ranges")
+    size = F.sum(F.col("first.n") + length)
+    shared = kinds.groupBy("anchor").agg(F.sum("times").alias("all"), (size > crowd_bytes).alias("crowded")).where("all > 1").drop("all")
+    wanted = saved(kinds.join(shared, "anchor").select("anchor", "checksum", "copies", "crowded", "first.*"), "shared_segments")
+    total, crowds = wanted.agg(F.sum(F.col("n") + length), F.max("crowded")).first()
+    ranges = _search_shards(_segment_texts(rows, wanted.where("not crowded"), length), 1 + (total or 0) // shard_bytes, length)
+    if crowds:
+        ranges = ranges.unionByName(_count_strings(_segment_texts(rows, wanted.where("crowded"), length), length))
+    ranges = saved(ranges, "repeated_ranges")
 
     spans = filed.join(ranges, ["anchor", "checksum"]).select(
         "_row", (F.col("start") + F.col("low")).alias("from"), (F.col("start") + F.col("high") + length - 1).alias("to"))

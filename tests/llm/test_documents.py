@@ -102,12 +102,13 @@ def test_suffix_order():
                 assert order == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_passages_equal_brute_force(docs, none):
+@pytest.mark.parametrize("crowd_bytes", [1 << 22, 2_000, 0])
+def test_repeated_passages_equal_brute_force(docs, none, crowd_bytes):
     length = 60
     texts = {r.doc_id: (r.text or "").encode() for r in docs.where("doc_id != 203").collect()}
     extra = docs.where("doc_id != 203")
     seen = collections.Counter(t[i:i + length] for t in texts.values() for i in range(len(t) - length + 1))
-    for r in suffix_dedup.removal_digests(suffix_dedup.mark_repeats(extra, length)).collect():
+    for r in suffix_dedup.removal_digests(suffix_dedup.mark_repeats(extra, length, crowd_bytes=crowd_bytes)).collect():
         text = texts[r.doc_id]
         gone = set()
         for i in range(len(text) - length + 1):
