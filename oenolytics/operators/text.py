@@ -77,3 +77,22 @@ def approx_top_words(lines: DataFrame, k: int = 100, eps: float = 0.0004, text:
     summaries = words.mapInPandas(_local_heavy_hitters(eps), "word string, count bigint")
     estimates = summaries.groupBy("word").agg(F.sum("count").alias("count"))
     return rank_top(estimates, k)
+
+
+def signature_words(counts: DataFrame, group: str, k: int = 20) -> DataFrame:
+    """The ``k`` words that each group uses most beyond the habit of all others, by log-likelihood ratio.
+
+    ``counts`` has one row per group and word (``count``). Words that a group uses no
+    more often than the others are left out; ties go by word. A null group is a group.
+    """
+    everywhere = counts.groupBy("word").agg(F.sum("count").alias("_all"))
+    sizes = counts.groupBy(F.col(group).alias("_group")).agg(F.sum("count").alias("_size"))
+    sizes = sizes.withColumn("_total", F.sum("_size").over(Window.partitionBy()))  # one row per group
+    rows = counts.join(everywhere, "word").join(sizes, F.col(group).eqNullSafe(F.col("_group")))
+    a, b = F.col("count"), F.col("_all") - F.col("count")
+    size, rest = F.col("_size"), F.col("_total") - F.col("_size")
+    share = F.col("_all") / F.col("_total")
+    score = 2 * (a * F.log(a / (size * share)) + F.when(b > 0, b * F.log(b / (rest * share))).otherwise(0.0))
+    typical = rows.where((rest > 0) & (a * rest > b * size)).withColumn("score", score)
+    order = Window.partitionBy(group).orderBy(F.desc("score"), "word")
+    return typical.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(group, "rank", "word", "count", "score")

@@ -115,53 +115,49 @@ def file_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_deliveries(spark: SparkSession, lines: DataFrame, root: str, version: int | None = None) -> int:
-    """Merge a batch of export lines into the sample, quarantine and delivery tables under ``root``.
-
-    For every path only its earliest delivery counts, even when a later one
-    was merged first: the delivery table keeps each path's earliest
-    ``received_at``, and rows of any other delivery are dropped at the next
-    merge. The delivery table has one row per path; the adaptive planner
-    broadcasts it when its measured size is small and otherwise joins by
-    sort-merge, splitting a path that holds a large share of the lines.
-    Rows are unique by (source_file, line_no), so merging a batch
-    twice changes nothing. Writes version ``version`` (default: next) and
-    returns it; the delivery table is written last and marks the version.
+    """Add a batch of export lines to the sample, quarantine and delivery tables under ``root``.
+
+    Only the rows of the batch are written, as version ``version`` (default:
+    next), which is returned. Readers decide which delivery of a path counts,
+    so batches may come in any order and more than once. The delivery table
+    is written last and marks the version.
     """
-    base = snapshots.latest_version(spark, root, below=version, marker_table=DELIVERIES)
     if version is None:
-        version = 0 if base is None else base + 1
+        version = snapshots.next_version(spark, f"{root}/{DELIVERIES}")
     batch = classify(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        old_rows = snapshots.read_version(spark, root, base, STORED_SCHEMA, SAMPLES)
-        old_bad = snapshots.read_version(spark, root, base, QUARANTINE_SCHEMA, QUARANTINE)
-        old_deliveries = snapshots.read_version(spark, root, base, DELIVERY_SCHEMA, DELIVERIES)
-        deliveries = (
-            old_deliveries.unionByName(batch.select("source_file", "received_at"))
-            .groupBy("source_file").agg(F.min("received_at").alias("received_at"))
-        )
-        new_rows = good_rows(batch, ["source_file", "line_no", "received_at", "cohort"]).select(*STORED_SCHEMA.names)
-        keys = ["source_file", "line_no"]
-        rows = (old_rows.unionByName(new_rows)
-                .join(deliveries, ["source_file", "received_at"], "left_semi").dropDuplicates(keys))
-        bad = (old_bad.unionByName(quarantined(batch))
-               .join(deliveries, ["source_file", "received_at"], "left_semi").dropDuplicates(keys))
-        snapshots.write_version(rows, root, version, SAMPLES, partition_by=["cohort"])
-        snapshots.write_version(bad, root, version, QUARANTINE)
-        snapshots.write_version(deliveries, root, version, DELIVERIES)
+        rows = good_rows(batch, ["source_file", "line_no", "received_at", "cohort"]).select(*STORED_SCHEMA.names)
+        deliveries = batch.groupBy("source_file").agg(F.min("received_at").alias("received_at"))
+        snapshots.write_version(rows, f"{root}/{SAMPLES}", version, partition_by=["cohort"])
+        snapshots.write_version(quarantined(batch), f"{root}/{QUARANTINE}", version)
+        snapshots.write_version(deliveries, f"{root}/{DELIVERIES}", version)
     finally:
         batch.unpersist()
     return version
 
 
+def _merged(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
+    """Rows of each path's earliest delivery, one per (source_file, line_no).
+
+    The list of deliveries has one row per path; the adaptive planner broadcasts
+    it when its measured size is small and otherwise joins by sort-merge,
+    splitting a path that holds a large share of the lines.
+    """
+    versions = snapshots.committed_versions(spark, f"{root}/{DELIVERIES}")
+    seen = snapshots.read_versions(spark, f"{root}/{DELIVERIES}", DELIVERY_SCHEMA, versions)
+    earliest = seen.groupBy("source_file").agg(F.min("received_at").alias("received_at"))
+    rows = snapshots.read_versions(spark, f"{root}/{table}", schema, versions).drop(snapshots.VERSION)
+    return rows.join(earliest, ["source_file", "received_at"], "left_semi").dropDuplicates(["source_file", "line_no"])
+
+
 def current_samples_table(spark: SparkSession, root: str) -> DataFrame:
-    """The typed sample rows of the newest committed version under ``root``."""
-    v = snapshots.latest_version(spark, root, marker_table=DELIVERIES)
-    return snapshots.read_version(spark, root, v, STORED_SCHEMA, SAMPLES).select(*RESULT_COLUMNS)
+    """The typed sample rows under ``root``."""
+    return _merged(spark, root, SAMPLES, STORED_SCHEMA).select(*RESULT_COLUMNS)
 
 
 def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
-    v = snapshots.latest_version(spark, root, marker_table=DELIVERIES)
-    return snapshots.read_version(spark, root, v, QUARANTINE_SCHEMA, QUARANTINE)
+    """The rejected lines under ``root``, with the reason."""
+    return _merged(spark, root, QUARANTINE, QUARANTINE_SCHEMA).select(*QUARANTINE_SCHEMA.names)
 
 
 def ingest_sample_files(spark: SparkSession, data_dir: str) -> DataFrame:

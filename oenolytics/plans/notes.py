@@ -105,3 +105,22 @@ def write_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WRITE_WORD_COUNTS_SQL = WORD_COUNT_NOTES_SQL
+
+
+def panel_signature_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 words that set each tasting panel's notes apart from those of the other panels."""
+    panel = F.get(F.split("source_file", "/"), 1).alias("panel")
+    counts = T.word_counts(_read_notes(spark, data_dir).select(panel, "value"), by=("panel",))
+    return T.signature_words(counts.where("word != ''"), "panel")
+
+
+PANEL_SIGNATURE_WORDS_SQL = f"""
+WITH c AS (SELECT string_split(source_file, '/')[2] AS panel, word, count(*) AS a FROM {_TOKENS_SQL} WHERE word <> '' GROUP BY ALL),
+w AS (SELECT *, sum(a) OVER (PARTITION BY word) - a AS b, sum(a) OVER (PARTITION BY panel) AS size_a,
+             sum(a) OVER () - sum(a) OVER (PARTITION BY panel) AS size_b FROM c),
+s AS (SELECT *, (a + b) / (size_a + size_b) AS p FROM w WHERE size_b > 0 AND a * size_b > b * size_a),
+r AS (SELECT panel, word, a AS count,
+             2 * (a * ln(a / (size_a * p)) + CASE WHEN b > 0 THEN b * ln(b / (size_b * p)) ELSE 0 END) AS score FROM s)
+SELECT panel, CAST(row_number() OVER (PARTITION BY panel ORDER BY score DESC, word) AS INTEGER) AS rank, word, count, score
+FROM r QUALIFY rank <= 20
+"""

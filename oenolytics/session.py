@@ -64,14 +64,6 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
-def remove_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder and its contents (used only for folders this library wrote in the same run)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(jpath, True)
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of a folder (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm
@@ -89,5 +81,4 @@ __all__ = [
     "path_exists",
     "is_dir",
     "list_dirs",
-    "remove_dir",
 ]

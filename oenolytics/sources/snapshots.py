@@ -1,82 +1,48 @@
-"""Snapshot tables: each merge writes a complete new version of a table.
+"""Versioned tables: each merge adds its own rows as a version of the table.
 
 A table is a folder of versions ``v=<n>``; a version counts once Spark's
 writer has committed it (its ``_SUCCESS`` marker exists), so a run stopped
 half-way leaves nothing a reader would see, and rerunning it rewrites the
-same version. Readers take the newest committed version. Without a table
-format that merges in place, this gives idempotent, resumable merges on any
-shared file system.
+same version. Readers take the rows of all committed versions and resolve
+which row of a key counts, so a merge costs as much as its batch, not as the
+whole table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from oenolytics.session import list_dirs, path_exists, remove_dir
+from oenolytics.session import list_dirs, path_exists
 
-PREFIX = "v="
+VERSION = "v"
 
 
 def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{PREFIX}{version:012d}"
+    return f"{root.rstrip('/')}/{VERSION}={version:012d}"
 
 
-def committed_versions(spark: SparkSession, root: str, marker_table: str | None = None) -> list[int]:
-    """Committed versions, oldest first. With ``marker_table`` the sub-table whose
-    commit marks the whole version (the one written last)."""
-    found = []
-    for name in list_dirs(spark, root):
-        if not name.startswith(PREFIX):
-            continue
-        v = int(name[len(PREFIX):])
-        base = version_path(root, v) + (f"/{marker_table}" if marker_table else "")
-        if path_exists(spark, f"{base}/_SUCCESS"):
-            found.append(v)
-    return found
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed versions, oldest first."""
+    numbers = [int(name.partition("=")[2]) for name in list_dirs(spark, root) if name.startswith(f"{VERSION}=")]
+    return [v for v in numbers if path_exists(spark, f"{version_path(root, v)}/_SUCCESS")]
 
 
-def latest_version(spark: SparkSession, root: str, below: int | None = None, marker_table: str | None = None) -> int | None:
-    versions = [v for v in committed_versions(spark, root, marker_table) if below is None or v < below]
-    return versions[-1] if versions else None
+def next_version(spark: SparkSession, root: str) -> int:
+    return max(committed_versions(spark, root), default=-1) + 1
 
 
-def read_version(spark: SparkSession, root: str, version: int | None, schema: StructType, table: str | None = None) -> DataFrame:
-    """One version of a table (or of one of its sub-tables); an empty frame when there is none."""
-    if version is None:
-        return spark.createDataFrame([], schema)
-    path = version_path(root, version) + (f"/{table}" if table else "")
-    return spark.read.schema(schema).parquet(path)
+def read_versions(spark: SparkSession, root: str, schema: StructType, versions: list[int] | None = None) -> DataFrame:
+    """Rows of the given versions (default: all committed ones), with the version of each row in ``v``."""
+    numbered = StructType([*schema, StructField(VERSION, LongType())])
+    if versions is None:
+        versions = committed_versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], numbered)
+    paths = [version_path(root, v) for v in versions]
+    return spark.read.schema(numbered).option("basePath", root).parquet(*paths)
 
 
-def write_version(df: DataFrame, root: str, version: int, table: str | None = None, partition_by: list[str] = ()) -> str:
+def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] = ()) -> None:
     """Write (or rewrite, after a stop) one complete version of a table."""
-    path = version_path(root, version) + (f"/{table}" if table else "")
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
-
-
-class VersionJanitor:
-    """Removes superseded versions that one run of a job wrote itself.
-
-    A stream writes a version per micro-batch; once a newer version is
-    committed on top of the one before it, versions this run wrote earlier
-    than that base are no longer read by anyone resuming the stream (a replay
-    reads only the newest committed version below its own). Versions written
-    by other runs are never touched.
-    """
-
-    def __init__(self, root: str):
-        self.root = root
-        self.written: list[int] = []
-
-    def wrote(self, spark: SparkSession, version: int, base: int | None) -> None:
-        self.written.append(version)
-        if base is None:
-            return
-        for v in [w for w in self.written if w < base]:
-            remove_dir(spark, version_path(self.root, v))
-            self.written.remove(v)
+    df.write.mode("overwrite").parquet(version_path(root, version), partitionBy=list(partition_by) or None)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from oenolytics.session import is_dir
 from oenolytics.sources import snapshots
@@ -52,11 +52,7 @@ def read_latest(spark: SparkSession, root: str, schema: StructType, keys: list[s
 
     Keys match null-safely: a null score is its own key.
     """
-    versions = snapshots.committed_versions(spark, root)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    paths = [snapshots.version_path(root, v) for v in versions]
-    rows = spark.read.schema(StructType([*schema, StructField("v", LongType())])).option("basePath", root).parquet(*paths)
+    rows = snapshots.read_versions(spark, root, schema)
     rest = [f.name for f in schema if f.name not in keys]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "v").alias("_row"))
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), snapshots.VERSION).alias("_row"))
     return newest.select(*keys, "_row.*").select(*schema.names)

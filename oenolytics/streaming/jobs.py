@@ -16,7 +16,6 @@ from oenolytics.operators.metrics import positive_probability
 from oenolytics.plans import ingest
 from oenolytics.plans.presentation import rounded, rounded_sql
 from oenolytics.session import fresh_dir
-from oenolytics.sources import snapshots
 from oenolytics.sources.export_lines import LINES_SCHEMA
 from oenolytics.sources.tables import COHORT_TABLES, SAMPLE_SCHEMA, table_path, read_cohorts, stack_cohorts
 from oenolytics.streaming.common import append_versions, read_latest, read_stream, run_to_end
@@ -132,12 +131,9 @@ def streaming_score_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_stream(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Merge export lines into the typed sample tables as they arrive (same result as the batch ingest)."""
     lines = read_stream(spark, source, LINES_SCHEMA, files_per_batch)
-    janitor = snapshots.VersionJanitor(root)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        base = snapshots.latest_version(batch.sparkSession, root, below=epoch_id, marker_table=ingest.DELIVERIES)
         ingest.merge_deliveries(batch.sparkSession, batch, root, version=epoch_id)
-        janitor.wrote(batch.sparkSession, epoch_id, base)
 
     run_to_end(lines.writeStream.foreachBatch(merge), checkpoint)
     return ingest.current_samples_table(spark, root)

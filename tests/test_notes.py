@@ -17,6 +17,7 @@ JOBS = [
     (N.token_frequency_by_source, N.TOKEN_FREQUENCY_BY_SOURCE_SQL),
     (N.top_words, N.TOP_WORDS_SQL),
     (N.word_count_notes, N.WORD_COUNT_NOTES_SQL),
+    (N.panel_signature_words, N.PANEL_SIGNATURE_WORDS_SQL),
     (N.write_word_counts, N.WRITE_WORD_COUNTS_SQL),
 ]
 
