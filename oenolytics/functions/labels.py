@@ -27,15 +27,20 @@ def category_label(col: str | Column, value: str) -> Column:
     return F.when(c == F.lit(value), F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
+def key_hash(key: str | Column, seed: int = SPLIT_SEED) -> Column:
+    """The first 8 hex digits of the md5 of '<seed>:<key>' as an integer."""
+    k = F.col(key) if isinstance(key, str) else key
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
 def split_bucket(key: str | Column, seed: int = SPLIT_SEED) -> Column:
     """Bucket 0..9999 of a key from the md5 of '<seed>:<key>'.
 
     The bucket depends only on the key, so every copy and re-measurement of a
     sample lands on the same side whatever the partitioning or row order.
     """
-    k = F.col(key) if isinstance(key, str) else key
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % F.lit(SPLIT_BUCKETS)
+    return key_hash(key, seed) % F.lit(SPLIT_BUCKETS)
 
 
 def is_train(key: str | Column = "sample_id", seed: int = SPLIT_SEED, cut: int = TRAIN_BUCKETS) -> Column:

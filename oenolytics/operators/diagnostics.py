@@ -10,7 +10,6 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 
 def coefficient_rows(model, names: list[str]) -> list[tuple[str, float]]:
@@ -23,11 +22,7 @@ def ranked_coefficients(spark: SparkSession, model, names: list[str]) -> DataFra
     """Weights from most negative to most positive (ties by name), with odds ratios exp(w)."""
     pairs = sorted(zip(names, (float(w) for w in model.coefficients.toArray())), key=lambda p: (p[1], p[0]))
     rows = [(i + 1, n, w, math.exp(w) if w < 700 else float("inf")) for i, (n, w) in enumerate(pairs)]
-    schema = StructType([
-        StructField("rank", IntegerType()), StructField("feature", StringType()),
-        StructField("coefficient", DoubleType()), StructField("odds_ratio", DoubleType()),
-    ])
-    return spark.createDataFrame(rows, schema)
+    return frame(spark, rows, [("rank", "int"), ("feature", "string"), ("coefficient", "double"), ("odds_ratio", "double")])
 
 
 def objective_rows(model) -> list[tuple[int, float]]:
@@ -55,6 +50,5 @@ def residuals(model, train: DataFrame, label: str = "label", keep: list[str] = (
 
 def frame(spark: SparkSession, rows: list[tuple], fields: list[tuple[str, str]]) -> DataFrame:
     """A small typed DataFrame from driver-side values."""
-    types = {"string": StringType(), "double": DoubleType(), "int": IntegerType(), "bigint": LongType()}
-    schema = StructType([StructField(n, types[t]) for n, t in fields])
+    schema = ", ".join(f"{name} {kind}" for name, kind in fields)
     return spark.createDataFrame(rows, schema)
