@@ -74,15 +74,13 @@ def repeated_strings(parts: list[bytes], copies: list[int], length: int) -> list
     for end, size, n in zip(ends.tolist(), sizes.tolist(), copies):
         starts_here[end - size:end - length + 1] = True
         repeated[end - size:end - length + 1] = n > 1
-    order = suffix_order(text, length)
-    order = order[starts_here[order]]
-    strings = np.ndarray(len(text) - length + 1, dtype=f"V{length}", buffer=text, strides=(1,))
-    for at in range(0, len(order) - 1, 20_000):
-        a, b = order[at:at + 20_000], order[at + 1:at + 20_001]
-        a = a[:len(b)]
-        equal = strings[a] == strings[b]
-        repeated[a[equal]] = True
-        repeated[b[equal]] = True
+    order, shared = suffix_order(text, length)
+    at = np.flatnonzero(starts_here[order])
+    if len(at) > 1:
+        # Two strings are equal if all suffixes from one to the other share their length.
+        equal = np.minimum.reduceat(shared[:at[-1] + 1], at[:-1] + 1) >= length
+        repeated[order[at[:-1]][equal]] = True
+        repeated[order[at[1:]][equal]] = True
     edges = np.flatnonzero(np.diff(repeated.astype(np.int8), prepend=0))
     found: list[list[tuple[int, int]]] = [[] for _ in parts]
     for low, high in zip(edges[::2].tolist(), edges[1::2].tolist()):

@@ -3,6 +3,8 @@
 The suffixes that begin a rising stretch are sorted first, through the names of the
 stretches they consist of. All others follow from them: scanned in order, each suffix puts
 the one that is a letter longer into the queue of that letter, where it is in its place.
+The queues hold each suffix with the number of letters that it shares with the one before
+it: one more than the fewest shared by neighbours since the queue's last entry was made.
 """
 
 from __future__ import annotations
@@ -13,10 +15,13 @@ import numpy as np
 
 
 class LetterQueues:
-    """One first-in, first-out queue of positions per letter; blocks beyond ``memory`` bytes go to disk."""
+    """One first-in, first-out queue per letter of (position, letters shared with the entry before).
 
-    def __init__(self, letters: int, memory: int):
-        self.blocks: list[list] = [[] for _ in range(letters)]
+    Blocks beyond ``memory`` bytes go to disk.
+    """
+
+    def __init__(self, memory: int):
+        self.blocks: list[list] = [[] for _ in range(256)]
         self.memory, self.held, self.file = memory, 0, None
 
     def push(self, letter: int, block: np.ndarray) -> None:
@@ -27,29 +32,21 @@ class LetterQueues:
         if self.file is None:
             self.file = tempfile.TemporaryFile()
         self.file.seek(0, 2)
-        self.blocks[letter].append((self.file.tell(), len(block)))
+        self.blocks[letter].append((self.file.tell(), block.nbytes))
         self.file.write(block.tobytes())
 
-    def push_all(self, letters: np.ndarray, positions: np.ndarray) -> None:
-        """Put each position into the queue of its letter, in the given order."""
-        order = np.argsort(letters, kind="stable")
-        letters, positions = letters[order], positions[order]
-        cuts = np.flatnonzero(letters[1:] != letters[:-1]) + 1
-        for block, letter in zip(np.split(positions, cuts), letters[np.concatenate([[0], cuts])] if len(letters) else ()):
-            self.push(int(letter), block)
-
     def pop(self, letter: int) -> np.ndarray:
         """Everything that waits in the letter's queue."""
-        found = []
+        found = [np.zeros((0, 2), dtype=np.int64)]
         for block in self.blocks[letter]:
             if isinstance(block, tuple):
                 self.file.seek(block[0])
-                block = np.frombuffer(self.file.read(8 * block[1]), dtype=np.int64)
+                block = np.frombuffer(self.file.read(block[1]), dtype=np.int64).reshape(-1, 2)
             else:
                 self.held -= block.nbytes
             found.append(block)
         self.blocks[letter] = []
-        return np.concatenate(found) if found else np.zeros(0, dtype=np.int64)
+        return np.concatenate(found)
 
     def close(self) -> None:
         if self.file is not None:
@@ -64,55 +61,117 @@ def _rising(text: np.ndarray) -> np.ndarray:
     return up[nearest]
 
 
-def _induce(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray, memory: int) -> np.ndarray:
-    """All suffixes in order, from the order of the ``seeds``, which begin the rising stretches."""
-    letters = np.unique(text)
-    seeds_of = LetterQueues(256, memory)
-    seeds_of.push_all(text[seeds], seeds)
-    falling, waiting = LetterQueues(256, memory), LetterQueues(256, memory)
+def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Smallest value of each range; a very large number for an empty one."""
+    closed = np.append(values, 1 << 62)
+    return np.minimum.reduceat(closed, np.stack([starts, ends], axis=1).ravel())[::2]
+
+
+class _Scan:
+    """One pass over sorted suffixes that queues those of one kind that are a letter longer."""
+
+    def __init__(self, text: np.ndarray, wanted: np.ndarray, memory: int):
+        self.text, self.wanted, self.waiting = text, wanted, LetterQueues(memory)
+        self.fewest = np.full(256, -1)  # shared by neighbours since each queue's last entry; -1 before the first
+
+    def extend(self, batch: np.ndarray, letter: int) -> np.ndarray:
+        """Queue what follows from the next suffixes of the pass; what begins with ``letter`` is returned."""
+        if not len(batch):
+            return batch
+        places, shared = batch[:, 0] - 1, batch[:, 1]
+        before, self.fewest = self.fewest, np.minimum(self.fewest, shared.min())
+        at = np.flatnonzero((places >= 0) & self.wanted[places])
+        if not len(at):
+            return batch[:0]
+        letters = self.text[places[at]]
+        order = np.argsort(letters, kind="stable")
+        at, letters = at[order], letters[order]
+        firsts = np.concatenate([[0], np.flatnonzero(letters[1:] != letters[:-1]) + 1, [len(at)]])
+        present = letters[firsts[:-1]]
+
+        # Fewest shared since the entry before of the same letter, which may be from an earlier batch.
+        since = np.append(0, at[:-1] + 1)
+        since[firsts[:-1]] = 0
+        least = _range_minima(shared, since, at + 1)
+        least[firsts[:-1]] = np.minimum(least[firsts[:-1]], before[present])
+        self.fewest[present] = _range_minima(shared, at[firsts[1:] - 1] + 1, np.full(len(present), len(batch)))
+
+        entries = np.stack([places[at], least + 1], axis=1)
+        same = entries[:0]
+        for low, high, found in zip(firsts[:-1].tolist(), firsts[1:].tolist(), present.tolist()):
+            if found == letter:
+                same = entries[low:high]
+            else:
+                self.waiting.push(found, entries[low:high])
+        return same
+
+
+def _induce(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray, shared: np.ndarray, memory: int) -> np.ndarray:
+    """All suffixes in order, each with the letters it shares with the one before.
+
+    They follow from the ``seeds``, which begin the rising stretches, in order and with what they share.
+    """
+    steps = np.append(np.flatnonzero(text[1:] != text[:-1]), len(text) - 1)
+
+    def meet(before: np.ndarray, batch: np.ndarray) -> np.ndarray:
+        """The batch after suffixes of the other kind: they share the shorter of their runs of the first letter."""
+        if len(batch) and len(before):
+            places = np.array([before[-1, 0], batch[0, 0]])
+            batch = batch.copy()
+            batch[0, 1] = (steps[np.searchsorted(steps, places)] - places + 1).min()
+        return batch
+
+    letters = np.unique(text).tolist()
+    entries = np.stack([seeds, shared], axis=1)
+    by_letter = np.searchsorted(text[seeds], np.arange(257))
+    falling = LetterQueues(memory)
+    up, down = _Scan(text, ~rising, memory), _Scan(text, rising, memory)
     try:
-        waiting.push(int(text[-1]), np.array([len(text) - 1]))
-        for letter in letters.tolist():  # falling suffixes, smallest first
-            batch = waiting.pop(letter)
+        up.waiting.push(int(text[-1]), np.array([[len(text) - 1, 0]]))
+        up.fewest[text[-1]] = len(text)
+        for letter in letters:  # falling suffixes, smallest first
+            batch, last = up.waiting.pop(letter), entries[:0]
             while len(batch):
                 falling.push(letter, batch)
-                batch = _extend(text, rising, batch, False, letter, waiting)
-            _extend(text, rising, seeds_of.pop(letter), False, letter, waiting)
+                last, batch = batch[-1:], up.extend(batch, letter)
+            up.extend(meet(last, entries[by_letter[letter]:by_letter[letter + 1]]), letter)
         parts = []
-        for letter in letters.tolist()[::-1]:  # rising suffixes, largest first
-            batch = waiting.pop(letter)
+        for letter in letters[::-1]:  # rising suffixes, largest first
+            batch, last = down.waiting.pop(letter), entries[:0]
             while len(batch):
                 parts.append(batch)
-                batch = _extend(text, rising, batch, True, letter, waiting)
-            parts.append(falling.pop(letter)[::-1])
-            _extend(text, rising, parts[-1], True, letter, waiting)
-        return np.concatenate(parts)[::-1]
+                last, batch = batch[-1:], down.extend(batch, letter)
+            batch = falling.pop(letter)[::-1]
+            batch = np.stack([batch[:, 0], np.append(0, batch[:-1, 1])[:len(batch)]], axis=1)
+            parts.append(meet(last, batch))
+            down.extend(parts[-1], letter)
+        found = np.concatenate(parts)[::-1]
+        return np.stack([found[:, 0], np.roll(found[:, 1], 1)], axis=1)
     finally:
-        for queue in (seeds_of, falling, waiting):
+        for queue in (falling, up.waiting, down.waiting):
             queue.close()
 
 
-def _extend(text: np.ndarray, rising: np.ndarray, batch: np.ndarray, kind: bool, letter: int, waiting: LetterQueues) -> np.ndarray:
-    """Queue the suffixes that are a letter longer, if of the right kind; those of the same letter are returned."""
-    longer = batch[batch > 0] - 1
-    longer = longer[rising[longer] == kind]
-    letters = text[longer]
-    waiting.push_all(letters[letters != letter], longer[letters != letter])
-    return longer[letters == letter]
+def suffix_order(text: np.ndarray, depth: int, memory: int = 1 << 28) -> tuple[np.ndarray, np.ndarray]:
+    """Start positions of all suffixes of a byte array, sorted by at least their first ``depth`` bytes.
 
-
-def suffix_order(text: np.ndarray, depth: int, memory: int = 1 << 28) -> np.ndarray:
-    """Start positions of all suffixes of a byte array, sorted by at least their first ``depth`` bytes."""
+    With them comes how many bytes each shares with the one before it; from ``depth`` on this is a lower bound.
+    """
     if not len(text):
-        return np.zeros(0, dtype=np.int64)
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     rising = _rising(text)
     seeds = np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
+    shared = np.zeros(len(seeds), dtype=np.int64)
     if len(seeds) > 1:
-        order = _induce(text, rising, seeds, memory)
+        first = seeds[np.argsort(text[seeds], kind="stable")]
+        order = _induce(text, rising, first, shared, memory)[:, 0]
         is_seed = np.zeros(len(text), dtype=bool)
         is_seed[seeds] = True
-        seeds = seeds[_order_names(_names(text, seeds, order[is_seed[order]]), depth)]
-    return _induce(text, rising, seeds, memory)
+        levels = _name_levels(_names(text, seeds, order[is_seed[order]]), depth)
+        order = np.argsort(levels[-1], kind="stable")
+        shared[1:] = _shared_by_seeds(text, seeds, order, levels, depth)
+        seeds = seeds[order]
+    return tuple(_induce(text, rising, seeds, shared, memory).T)
 
 
 def _names(text: np.ndarray, seeds: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -137,15 +196,35 @@ def _names(text: np.ndarray, seeds: np.ndarray, order: np.ndarray) -> np.ndarray
     return names
 
 
-def _order_names(names: np.ndarray, depth: int) -> np.ndarray:
-    """Order of the suffixes of a sequence of names: names of pairs, of fours and so on, until all differ.
+def _name_levels(names: np.ndarray, depth: int) -> list[np.ndarray]:
+    """Names of single stretches, of pairs, of fours and so on, in sorted order, until all differ.
 
     A stretch has two bytes at least, so ``depth`` bytes need half as many names.
     """
-    span = 1
+    levels, span = [names], 1
     while span < depth // 2 + 1 and names.max() < len(names) - 1:
         after = np.zeros(len(names), dtype=np.int64)
         after[:-span] = names[span:] + 1
         names = np.unique(names * (len(names) + 1) + after, return_inverse=True)[1]
+        levels.append(names)
         span *= 2
-    return np.argsort(names, kind="stable")
+    return levels
+
+
+def _shared_by_seeds(text: np.ndarray, seeds: np.ndarray, order: np.ndarray, levels: list[np.ndarray], depth: int) -> np.ndarray:
+    """Bytes that each seed in order shares with the one before: those of equal names, then one by one."""
+    a, b = order[:-1].copy(), order[1:].copy()
+    for level in range(len(levels) - 1, -1, -1):
+        equal = levels[level][a] == levels[level][b]
+        a[equal] += 1 << level
+        b[equal] += 1 << level
+    shared = seeds[a] - seeds[order[:-1]]
+    left = np.flatnonzero(shared < depth)
+    a, b = seeds[a], seeds[b]
+    for step in range(depth):
+        left = left[np.maximum(a[left], b[left]) + step < len(text)]
+        left = left[text[a[left] + step] == text[b[left] + step]]
+        if not len(left):
+            break
+        shared[left] += 1
+    return shared

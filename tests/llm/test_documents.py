@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import os
 import random
 
 import numpy as np
@@ -98,8 +99,10 @@ def test_suffix_order():
         for letters in (1, 2, 5):
             text = bytes(RANDOM.choices(range(97, 97 + letters), k=size)) * 2
             for memory in (0, 1 << 20):  # without memory every queue is on disk
-                order = suffix_order(np.frombuffer(text, dtype=np.uint8), 400, memory).tolist()
-                assert order == sorted(range(len(text)), key=lambda i: text[i:])
+                order, shared = suffix_order(np.frombuffer(text, dtype=np.uint8), 400, memory)
+                assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+                pairs = zip(order.tolist(), order[1:].tolist())
+                assert shared.tolist() == [0, *[len(os.path.commonprefix([text[a:], text[b:]])) for a, b in pairs]]
 
 
 @pytest.mark.parametrize("crowd_bytes", [1 << 22, 2_000, 0])
