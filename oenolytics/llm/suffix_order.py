@@ -13,6 +13,8 @@ import tempfile
 
 import numpy as np
 
+ENTRY = np.int32  # positions and shared lengths in the queues; a text has under 2 GB
+
 
 class LetterQueues:
     """One first-in, first-out queue per letter of (position, letters shared with the entry before).
@@ -37,11 +39,11 @@ class LetterQueues:
 
     def pop(self, letter: int) -> np.ndarray:
         """Everything that waits in the letter's queue."""
-        found = [np.zeros((0, 2), dtype=np.int64)]
+        found = [np.zeros((0, 2), dtype=ENTRY)]
         for block in self.blocks[letter]:
             if isinstance(block, tuple):
                 self.file.seek(block[0])
-                block = np.frombuffer(self.file.read(block[1]), dtype=np.int64).reshape(-1, 2)
+                block = np.frombuffer(self.file.read(block[1]), dtype=ENTRY).reshape(-1, 2)
             else:
                 self.held -= block.nbytes
             found.append(block)
@@ -56,14 +58,13 @@ class LetterQueues:
 def _rising(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the one after it; the end of the text is smallest."""
     steps = np.flatnonzero(text[1:] != text[:-1])
-    nearest = np.searchsorted(steps, np.arange(len(text)))
     up = np.append(text[steps] < text[steps + 1], False)
-    return up[nearest]
+    return np.repeat(up, np.diff(steps, prepend=-1, append=len(text) - 1))
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Smallest value of each range; a very large number for an empty one."""
-    closed = np.append(values, 1 << 62)
+    closed = np.append(values, ENTRY(np.iinfo(ENTRY).max - 1))
     return np.minimum.reduceat(closed, np.stack([starts, ends], axis=1).ravel())[::2]
 
 
@@ -72,7 +73,7 @@ class _Scan:
 
     def __init__(self, text: np.ndarray, wanted: np.ndarray, memory: int):
         self.text, self.wanted, self.waiting = text, wanted, LetterQueues(memory)
-        self.fewest = np.full(256, -1)  # shared by neighbours since each queue's last entry; -1 before the first
+        self.fewest = np.full(256, -1, dtype=ENTRY)  # shared by neighbours since each queue's last entry; -1 before the first
 
     def extend(self, batch: np.ndarray, letter: int) -> np.ndarray:
         """Queue what follows from the next suffixes of the pass; what begins with ``letter`` is returned."""
@@ -121,13 +122,13 @@ def _induce(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray, shared: np.
             batch[0, 1] = (steps[np.searchsorted(steps, places)] - places + 1).min()
         return batch
 
-    letters = np.unique(text).tolist()
-    entries = np.stack([seeds, shared], axis=1)
+    letters = np.flatnonzero(np.bincount(text)).tolist()
+    entries = np.stack([seeds, shared], axis=1).astype(ENTRY)
     by_letter = np.searchsorted(text[seeds], np.arange(257))
     falling = LetterQueues(memory)
     up, down = _Scan(text, ~rising, memory), _Scan(text, rising, memory)
     try:
-        up.waiting.push(int(text[-1]), np.array([[len(text) - 1, 0]]))
+        up.waiting.push(int(text[-1]), np.array([[len(text) - 1, 0]], dtype=ENTRY))
         up.fewest[text[-1]] = len(text)
         for letter in letters:  # falling suffixes, smallest first
             batch, last = up.waiting.pop(letter), entries[:0]
@@ -142,7 +143,7 @@ def _induce(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray, shared: np.
                 parts.append(batch)
                 last, batch = batch[-1:], down.extend(batch, letter)
             batch = falling.pop(letter)[::-1]
-            batch = np.stack([batch[:, 0], np.append(0, batch[:-1, 1])[:len(batch)]], axis=1)
+            batch[1:, 1], batch[:1, 1] = batch[:-1, 1].copy(), 0
             parts.append(meet(last, batch))
             down.extend(parts[-1], letter)
         found = np.concatenate(parts)[::-1]
@@ -163,46 +164,37 @@ def suffix_order(text: np.ndarray, depth: int, memory: int = 1 << 28) -> tuple[n
     seeds = np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
     shared = np.zeros(len(seeds), dtype=np.int64)
     if len(seeds) > 1:
-        first = seeds[np.argsort(text[seeds], kind="stable")]
-        order = _induce(text, rising, first, shared, memory)[:, 0]
-        is_seed = np.zeros(len(text), dtype=bool)
-        is_seed[seeds] = True
-        levels = _name_levels(_names(text, seeds, order[is_seed[order]]), depth)
+        # From seeds sorted by one letter, a first pass sorts the stretches that end with one.
+        by_letter = seeds[np.argsort(text[seeds], kind="stable")]
+        shared[1:] = text[by_letter[1:]] == text[by_letter[:-1]]
+        names = _names(text, seeds, *_induce(text, rising, by_letter, shared, memory).T)
+        levels = _name_levels(names, int((np.searchsorted(seeds, seeds + depth) - np.arange(len(seeds))).max()))
         order = np.argsort(levels[-1], kind="stable")
         shared[1:] = _shared_by_seeds(text, seeds, order, levels, depth)
         seeds = seeds[order]
     return tuple(_induce(text, rising, seeds, shared, memory).T)
 
 
-def _names(text: np.ndarray, seeds: np.ndarray, order: np.ndarray) -> np.ndarray:
+def _names(text: np.ndarray, seeds: np.ndarray, order: np.ndarray, shared: np.ndarray) -> np.ndarray:
     """Number of the stretch from each seed to the next, equal for equal stretches, in sorted order."""
-    at = np.searchsorted(seeds, order)
-    ends = np.append(seeds[1:], len(text))
-    lengths = ends[at] - order + (at < len(seeds) - 1)
-    same = np.flatnonzero(lengths[1:] == lengths[:-1])
-    new = np.ones(len(order), dtype=np.int64)
-    step = 0
-    while len(same):
-        done = lengths[same] <= step
-        new[same[done] + 1] = 0
-        same = same[~done]
-        same = same[text[order[same] + step] == text[order[same + 1] + step]]
-        step += 1
-    new[np.flatnonzero(at == len(seeds) - 1)] = 1  # the last stretch ends with the text
-    after = np.flatnonzero(at == len(seeds) - 1) + 1
-    new[after[after < len(new)]] = 1
-    names = np.empty(len(order), dtype=np.int64)
-    names[at] = np.cumsum(new) - 1
+    number = np.full(len(text), -1)
+    number[seeds] = np.arange(len(seeds))
+    at = number[order]
+    places = np.flatnonzero(at >= 0)
+    at = at[places]
+    lengths = np.diff(seeds, append=len(text))[at] + 1  # with the first letter of the next stretch
+    common = np.minimum.reduceat(shared[:places[-1] + 1], places[:-1] + 1)
+    last = at == len(seeds) - 1  # ends with the text, so no other equals it
+    new = (lengths[1:] != lengths[:-1]) | (common < lengths[1:]) | last[1:] | last[:-1]
+    names = np.empty(len(at), dtype=np.int64)
+    names[at] = np.append(0, np.cumsum(new))
     return names
 
 
-def _name_levels(names: np.ndarray, depth: int) -> list[np.ndarray]:
-    """Names of single stretches, of pairs, of fours and so on, in sorted order, until all differ.
-
-    A stretch has two bytes at least, so ``depth`` bytes need half as many names.
-    """
+def _name_levels(names: np.ndarray, reach: int) -> list[np.ndarray]:
+    """Names of single stretches, of pairs, of fours and so on, in sorted order, until all differ or span ``reach``."""
     levels, span = [names], 1
-    while span < depth // 2 + 1 and names.max() < len(names) - 1:
+    while span < reach and names.max() < len(names) - 1:
         after = np.zeros(len(names), dtype=np.int64)
         after[:-span] = names[span:] + 1
         names = np.unique(names * (len(names) + 1) + after, return_inverse=True)[1]
@@ -214,16 +206,20 @@ def _name_levels(names: np.ndarray, depth: int) -> list[np.ndarray]:
 def _shared_by_seeds(text: np.ndarray, seeds: np.ndarray, order: np.ndarray, levels: list[np.ndarray], depth: int) -> np.ndarray:
     """Bytes that each seed in order shares with the one before: those of equal names, then one by one."""
     a, b = order[:-1].copy(), order[1:].copy()
-    for level in range(len(levels) - 1, -1, -1):
-        equal = levels[level][a] == levels[level][b]
-        a[equal] += 1 << level
-        b[equal] += 1 << level
-    shared = seeds[a] - seeds[order[:-1]]
-    left = np.flatnonzero(shared < depth)
+    shared = np.full(len(a), depth)
+    left = np.flatnonzero(levels[-1][a] != levels[-1][b])  # the others are equal as far as ``depth``
+    a, b, first = a[left], b[left], seeds[a[left]]
+    for level in range(len(levels) - 2, -1, -1):
+        equal = (levels[level][a] == levels[level][b]).astype(np.int64) << level
+        a += equal
+        b += equal
     a, b = seeds[a], seeds[b]
+    shared[left] = a - first
     for step in range(depth):
-        left = left[np.maximum(a[left], b[left]) + step < len(text)]
-        left = left[text[a[left] + step] == text[b[left] + step]]
+        inside = np.maximum(a, b) + step < len(text)
+        a, b, left = a[inside], b[inside], left[inside]
+        same = text[a + step] == text[b + step]
+        a, b, left = a[same], b[same], left[same]
         if not len(left):
             break
         shared[left] += 1
