@@ -106,7 +106,7 @@ class Items:
                 word = numbers[at].astype(np.uint64)
                 if step in needed:
                     wanted[step] = word
-                at += ((word * turns[step]) >> np.uint64(63)).astype(np.int64)
+                at += (((word + np.uint64(1)) * turns[step]) >> np.uint64(63)).astype(np.int64)
             for places in chosen.tolist():
                 yield sum((wanted[p] + np.uint64(1)) * m for p, m in zip(places, self.mix))
 

@@ -138,6 +138,18 @@ def test_benchmark_leaks(spark, docs, none):
     assert decontamination.add_leaks(none, items).count() == 0
 
 
+@pytest.mark.parametrize("length", [15, 59, 200])
+def test_leaks_with_words_that_no_item_holds(length):
+    chance = random.Random(length)
+    items = [[f"w{chance.randrange(5000)}" for _ in range(length)] for _ in range(100)]
+    prepared = decontamination.Items(list(range(100)), [" ".join(i) for i in items], decontamination.LeakSettings())
+    for item in items:
+        for at in chance.sample(range(length), length // 5):
+            item[at] = f"new{at}"
+    found = decontamination.find_leaks(["before it " + " ".join(i) + " after it" for i in items], prepared)
+    assert sum(any(leak[0] == k for leak in leaks) for k, leaks in enumerate(found)) >= 95
+
+
 def test_edit_distance_equals_the_plain_table():
     for _ in range(200):
         item = [RANDOM.randint(1, 4) for _ in range(RANDOM.randint(1, 10))]
