@@ -5,6 +5,9 @@ The models are arrays sorted by a hash of the letters, with one column per langu
 so a text is looked up once for all languages. The language with the lowest
 cross-entropy per letter wins. A text is rejected if even the best model fits it no
 better than it fits text of other languages.
+
+Models with too many grams for one process stay in a table, which the grams of the texts
+are joined with. Both forms hold every gram and give the same probabilities.
 """
 
 from __future__ import annotations
@@ -23,8 +26,10 @@ from oenolytics.llm.common import saved, without
 
 ORDER = 3
 BITS = 21  # of a code point
+DISCOUNT = 0.75
 UNKNOWN = "und"
 RESULTS = ("lang_pred", "score", "cross_entropy", "accepted")
+JUDGED = "lang_pred string, score double, cross_entropy double, accepted boolean"
 
 
 @functools.cache
@@ -72,7 +77,7 @@ class LanguageModels:
         total = np.bincount(at[known], minlength=len(self.grams[2])) @ self.values[2]
         if not known.all():
             total = total + self.shorter(grams[~known], 2).sum(axis=0)
-        return -total / len(grams), int(np.count_nonzero(grams & (2**BITS - 1)))
+        return -total / len(grams), _letter_count(grams)
 
     def shorter(self, grams: np.ndarray, n: int) -> np.ndarray:
         """Log probabilities of grams of ``n + 1`` letters that no model has seen."""
@@ -89,7 +94,7 @@ class LanguageModels:
         return weight + value
 
 
-def estimate(languages: list[str], grams: np.ndarray, counts: np.ndarray, discount: float = 0.75) -> LanguageModels:
+def estimate(languages: list[str], grams: np.ndarray, counts: np.ndarray, discount: float = DISCOUNT) -> LanguageModels:
     """Interpolated Kneser-Ney models from counts of three-letter grams, by gram and language.
 
     A shorter gram counts the different letters seen before it. A model's limit is its lowest
@@ -127,18 +132,80 @@ def estimate(languages: list[str], grams: np.ndarray, counts: np.ndarray, discou
             backoffs[0] = np.log(weight[0] * floor)
 
     fit = -(counts.T @ values[2]) / np.maximum(counts.sum(axis=0), 1)[:, None]  # of text by row, under the model by column
-    own = np.diag(fit)
-    other = np.where(np.eye(len(languages), dtype=bool), np.inf, fit).min(axis=0)
-    limits = np.where(np.isfinite(other), np.maximum(other, own), np.log(1 / floor))
-    return LanguageModels(languages, tables, values, backoffs, limits)
+    return LanguageModels(languages, tables, values, backoffs, _limits(fit, floor))
+
+
+def _limits(fit: np.ndarray, floor: float) -> np.ndarray:
+    """Limit of each model, from the cross-entropies of text by row under the model by column."""
+    other = np.where(np.eye(len(fit), dtype=bool), np.inf, fit).min(axis=0)
+    return np.where(np.isfinite(other), np.maximum(other, np.diag(fit)), np.log(1 / floor))
 
 
-def fit_languages(docs: DataFrame, max_grams: int = 1_000_000) -> LanguageModels | None:
+@dataclass
+class StoredModels:
+    """The models of :func:`estimate` as a table, for any number of grams.
+
+    The log probability of a letter is a sum: that of an even chance, the weights of its
+    histories, and a gain for each gram ending in it that the language has seen.
+    """
+
+    languages: list[str]
+    terms: DataFrame  # level, history (or gram), gram, lang, term
+    floor: float
+    limits: np.ndarray
+
+    def cross_entropies(self, grams: DataFrame) -> DataFrame:
+        """Column ``fits`` for each ``key`` of a table of its three-letter grams and their counts ``n``."""
+        parts = [F.struct(F.lit(level).alias("level"), F.lit(history).alias("history"), _part(level, history).alias("gram"))
+                 for level in range(1, ORDER + 1) for history in (True, False)]
+        terms = grams.select("key", "n", F.inline(F.array(*parts))).groupBy("key", "level", "history", "gram").agg(F.sum("n").alias("n"))
+        # The history of single letters is the same for all, so it counts them.
+        letters = F.sum(F.when(F.col("history") & (F.col("level") == 1), F.col("n")))
+        sums = terms.join(self.terms, ["level", "history", "gram"]).groupBy("key", "lang").agg(
+            (-F.sum(F.col("n") * F.col("term")) / letters - float(np.log(self.floor))).alias("fit"))
+        return sums.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("lang", "fit")))["fit"].alias("fits"))
+
+
+def _part(level: int, history: bool) -> F.Column:
+    """The last ``level`` letters of a gram, or those of them before the last."""
+    part = F.col("gram").bitwiseAND(F.lit(2 ** (BITS * level) - 1))
+    return F.shiftright(part, BITS) if history else part
+
+
+def store_models(counted: DataFrame) -> StoredModels:
+    """Models from a table of three-letter grams by ``lang``, with their counts ``n``."""
+    letters = counted.select(_part(1, False)).distinct().count()
+    floor = 1.0 / (letters + 1)
+    levels = [counted]
+    for level in (2, 1):
+        shorter = levels[0].groupBy("lang", _part(level, False).alias("gram")).agg(F.count("*").alias("n"))
+        levels.insert(0, saved(shorter, "letter_grams"))
+    below = counted.select("lang").distinct().select("lang", F.lit(0).cast("long").alias("low"), F.lit(floor).alias("lower"))
+    terms = []
+    for level, counts in enumerate(levels, 1):
+        before = counts.groupBy("lang", _part(level, True).alias("before")).agg(
+            F.sum("n").alias("total"), (DISCOUNT * F.count("*") / F.sum("n")).alias("weight"))
+        placed = counts.select("lang", "gram", "n", _part(level, True).alias("before"), _part(level - 1, False).alias("low"))
+        shorter = F.col("weight") * F.col("lower")
+        chance = (F.col("n") - DISCOUNT) / F.col("total") + shorter
+        known = saved(placed.join(before, ["lang", "before"]).join(below, ["lang", "low"]).select(
+            "lang", "gram", chance.alias("chance"), F.log(chance / shorter).alias("term")), "letter_chances")
+        for history, table in ((True, before.select("lang", F.col("before").alias("gram"), F.log("weight").alias("term"))), (False, known)):
+            terms.append(table.select(F.lit(level).alias("level"), F.lit(history).alias("history"), "gram", "lang", "term"))
+        below = known.select("lang", F.col("gram").alias("low"), F.col("chance").alias("lower"))
+    languages = sorted(r["lang"] for r in counted.select("lang").distinct().collect())
+    models = StoredModels(languages, saved(functools.reduce(DataFrame.union, terms), "language_models"), floor, np.zeros(len(languages)))
+    fit = {r["key"]: r["fits"] for r in models.cross_entropies(counted.withColumnRenamed("lang", "key")).collect()}
+    models.limits = _limits(np.array([fit[lang] for lang in languages]), floor)
+    return models
+
+
+def fit_languages(docs: DataFrame, max_cells: int = 4_000_000) -> LanguageModels | StoredModels | None:
     """Models of the languages in ``lang``, from the letters of all ``text``; None without any.
 
-    Letters are counted over all rows. A model keeps at most ``max_grams`` grams: if there
-    are more kinds, those below the lowest fitting power of two of occurrences are left to
-    the shorter grams. Rows with a null language or text teach nothing.
+    Letters are counted over all rows, and every gram is kept. If grams times languages
+    exceed ``max_cells``, the models stay in a table instead of the memory of each process.
+    Rows with a null language or text teach nothing.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,9 +225,9 @@ def fit_languages(docs: DataFrame, max_grams: int = 1_000_000) -> LanguageModels
     learned = docs.select("lang", "text").where("lang is not null and text is not null")
     counted = learned.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counted = saved(counted, "letter_grams")
-    kinds = counted.agg(*[F.count_if(F.col("n") >= 2**k).alias(str(k)) for k in range(63)]).first()
-    floor = next(2**k for k in range(63) if kinds[k] <= max_grams)
-    kept = counted.where(F.col("n") >= floor).toPandas()
+    if counted.select("gram").distinct().count() * counted.select("lang").distinct().count() > max_cells:
+        return store_models(counted)
+    kept = counted.toPandas()
     if kept.empty:
         return None
     languages = sorted(kept["lang"].unique())
@@ -175,7 +242,7 @@ def _counted(lang: str, grams: list[np.ndarray]) -> pd.DataFrame:
     return pd.DataFrame({"lang": lang, "gram": gram, "n": n})
 
 
-def identify(docs: DataFrame, models: LanguageModels | None, certainty: float = 20.0) -> DataFrame:
+def identify(docs: DataFrame, models: LanguageModels | StoredModels | None, certainty: float = 20.0) -> DataFrame:
     """Documents with the columns ``lang_pred``, ``score``, ``cross_entropy`` and ``accepted``.
 
     ``score`` compares the cross-entropies of all languages: near 1, if one language fits far
@@ -186,23 +253,57 @@ def identify(docs: DataFrame, models: LanguageModels | None, certainty: float =
     language was learned. Ties go to the first language by name. Repeated rows are judged
     alike, other columns pass through, and columns with the results' names are replaced.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(models)
+    plain = without(docs, *RESULTS)
+    if isinstance(models, StoredModels):
+        return _identify_stored(plain, models, certainty)
+    shared = docs.sparkSession.sparkContext.broadcast(models)
 
-    @F.pandas_udf("lang_pred string, score double, cross_entropy double, accepted boolean")
+    @F.pandas_udf(JUDGED)
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame([_judged(shared.value, t, certainty) for t in texts], columns=list(RESULTS))
 
-    plain = without(docs, *RESULTS)
     return plain.withColumn("_judged", judge("text")).select(*[plain[f"`{c}`"] for c in plain.columns], "_judged.*")
 
 
+def _identify_stored(plain: DataFrame, models: StoredModels, certainty: float) -> DataFrame:
+    """Texts are joined by a digest; copies count their grams together, which leaves the mean as it is."""
+    languages, limits = models.languages, models.limits
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, text in zip(batch["key"], batch["text"]):
+                gram, n = np.unique(letter_grams(text), return_counts=True)
+                yield pd.DataFrame({"key": key, "gram": gram, "n": n})
+
+    @F.pandas_udf(JUDGED)
+    def judge(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, fits in batches:
+            rows = [_verdict(languages, limits, f, _letter_count(letter_grams(t)) if f is not None else 0, certainty) for t, f in zip(texts, fits)]
+            yield pd.DataFrame(rows, columns=list(RESULTS))
+
+    key = F.sha2(F.col("text").cast("binary"), 256)
+    grams = plain.where("text is not null").select(key.alias("key"), "text").mapInPandas(count, "key string, gram long, n long")
+    fits = models.cross_entropies(grams).select(F.col("key").alias("_key"), F.col("fits").alias("_fits"))
+    joined = plain.withColumn("_key", key).join(fits, "_key", "left").withColumn("_judged", judge("text", "_fits"))
+    return joined.select(*[f"`{c}`" for c in plain.columns], "_judged.*")
+
+
+def _letter_count(grams: np.ndarray) -> int:
+    return int(np.count_nonzero(grams & (2**BITS - 1)))
+
+
 def _judged(models: LanguageModels | None, text: str | None, certainty: float) -> tuple[str, float, float | None, bool]:
     fits, letters = models.cross_entropies(text) if models and text else (None, 0)
+    return _verdict(models.languages if models else [], models.limits if models else None, fits, letters, certainty)
+
+
+def _verdict(
+    languages: list[str], limits: np.ndarray | None, fits: np.ndarray | None, letters: int, certainty: float,
+) -> tuple[str, float, float | None, bool]:
     if not letters:
         return UNKNOWN, 0.0, None, False
     best = int(np.argmin(fits))
     score = 1 / np.exp(-certainty * (fits - fits[best])).sum()
-    excess = (fits[best] - models.limits[best]) - 60 / letters
-    return models.languages[best], float(score), float(fits[best]), bool(excess <= 0)
+    excess = (fits[best] - limits[best]) - 60 / letters
+    return languages[best], float(score), float(fits[best]), bool(excess <= 0)

@@ -50,6 +50,22 @@ def test_languages(docs, none):
     assert language_id.identify(none, models).count() == 0
 
 
+def test_languages_keep_every_gram_in_tables(spark, docs, none):
+    rare = spark.createDataFrame([(300, "pim fof pim", "zz")], "doc_id long, text string, lang string")
+    known = docs.select("doc_id", "text", "lang").union(rare)
+    new = spark.createDataFrame([(301, "kavu brulo xi pimka", None), (302, "pim", None)], known.schema)
+    small, large = language_id.fit_languages(known), language_id.fit_languages(known, 10)
+    assert isinstance(large, language_id.StoredModels) and large.languages == small.languages == ["xx", "yy", "zz"]
+    assert np.allclose(large.limits, small.limits)
+    by_row = [sorted(language_id.identify(known.union(new), m).collect(), key=str) for m in (small, large)]
+    assert len(by_row[0]) == len(by_row[1])
+    for a, b in zip(*by_row):
+        assert (a.doc_id, a.text, a.lang_pred, a.accepted) == (b.doc_id, b.text, b.lang_pred, b.accepted)
+        assert np.allclose([a.score, a.cross_entropy or 0], [b.score, b.cross_entropy or 0])
+    assert {r.lang_pred for r in by_row[1] if r.doc_id in (300, 302)} == {"zz"}
+    assert language_id.identify(none, large).count() == 0
+
+
 def test_quality_ranks_held_out_documents(spark, none):
     good = [(i, prose("xx", 40), 1) for i in range(60)]
     bad = [(i, " | ".join([prose("xx", 1).upper()] * 30), 0) for i in range(60, 90)]
