@@ -3,7 +3,8 @@
 The standard library's parser reads a page once. Its text falls into lines, one for
 each block element. Long text with few tags marks content: the ratio of characters to
 tags per line is smoothed with a Gaussian kernel, and the lines above the threshold
-form clusters. The smallest part of the page that holds these clusters is the article.
+form clusters. The article is the ``article`` or ``main`` element around most of their text;
+without one, it is the smallest part of the page that holds all clusters and the heading.
 Parts that the markup names as menus, adverts, notices, forms or comments never count.
 """
 
@@ -49,13 +50,14 @@ _WORDS = re.compile(r"[a-z]+")
 
 
 class PageLines(HTMLParser):
-    """Collects the lines of a page: text, number of tags, and the region that holds each."""
+    """Collects the lines of a page: text, number of tags, the region that holds each, and if it is a main heading."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.texts: list[str] = []
         self.tags: list[int] = []
         self.regions: list[int] = []
+        self.headings: list[bool] = []
         self.parents: list[int] = [-1]  # of each region; 0 is the page
         self.kinds: list[str] = ["body"]
         self._open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, noise, region
@@ -73,6 +75,7 @@ class PageLines(HTMLParser):
                 self.texts.append(text)
                 self.tags.append(self._count)
                 self.regions.append(self._open[-1][2])
+                self.headings.append(self._open[-1][0] == "h1")
             self._text = []
             self._count = 0
 
@@ -139,7 +142,7 @@ class PageLines(HTMLParser):
 
 
 def content_lines(page: PageLines, sigma: float = 1.0) -> list[str]:
-    """The lines of the page part that holds the clusters of high text-to-tag ratio."""
+    """The lines of the article that the clusters of high text-to-tag ratio lie in."""
     if not page.texts:
         return []
     lengths = np.array([len(t) for t in page.texts], dtype=float)
@@ -147,18 +150,17 @@ def content_lines(page: PageLines, sigma: float = 1.0) -> list[str]:
     reach = np.arange(-3, 4)
     kernel = np.exp(-(reach**2) / (2 * sigma**2))
     around = np.convolve(np.pad(ratio, 3, mode="edge"), kernel / kernel.sum(), mode="valid")
-    mass = np.where(around >= min(around.std(), around.max()), lengths, 0)
-
-    held = np.zeros(len(page.parents))
-    np.add.at(held, page.regions, mass)
-    for region in range(len(held) - 1, 0, -1):  # a region opens after its parent
-        held[page.parents[region]] += held[region]
-    best = max(r for r in range(len(held)) if held[r] >= 0.8 * held[0])
-    outer = best
-    while outer > 0:  # sections of an article belong together
-        if page.kinds[outer] == "article":
-            best = outer
+    content = around >= min(around.std(), around.max())
+    held = _held(page, np.where(content, lengths, 0))
+    outer = max(r for r in range(len(held)) if held[r] >= 0.8 * held[0])
+    named = {}
+    while outer > 0:  # parts of an article belong together
+        named[page.kinds[outer]] = outer
         outer = page.parents[outer]
+    best = named.get("article", named.get("main"))
+    if best is None:
+        held = _held(page, np.where(content | page.headings, lengths, 0))
+        best = max(r for r in range(len(held)) if held[r] == held[0])
 
     inside = [r == best for r in range(len(held))]
     for region in range(best + 1, len(held)):
@@ -166,6 +168,15 @@ def content_lines(page: PageLines, sigma: float = 1.0) -> list[str]:
     return [t for t, r in zip(page.texts, page.regions) if inside[r]]
 
 
+def _held(page: PageLines, mass: np.ndarray) -> np.ndarray:
+    """Sum of the lines' mass in each region and the regions inside it."""
+    held = np.zeros(len(page.parents))
+    np.add.at(held, page.regions, mass)
+    for region in range(len(held) - 1, 0, -1):  # a region opens after its parent
+        held[page.parents[region]] += held[region]
+    return held
+
+
 def main_text(html: str | None) -> str:
     """The article of one page, its blocks joined by line feeds; empty if there is none."""
     page = PageLines()

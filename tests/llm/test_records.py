@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+import re
 
 import numpy as np
 import pytest
@@ -20,6 +21,19 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<main><h1>Title</h1><section><p>{long}</p></section><section><p>{short}</p></section></main>",
+    "<main><h1>Title</h1><section><p>{long}</p><p>{long}</p><p>{long}</p><p>{long}</p></section><section><h2>More</h2><p>A</p><p>B</p><p>C</p><p>D</p></section></main>",
+    "<div><h1>Title</h1></div><div><p>{short}</p></div><div><p>{long}</p><p>{long}</p></div>",
+    "<div><div><h1>Title</h1></div><section><p>{long}</p></section><section><p>{short}</p></section></div>",
+])
+def test_articles_of_several_parts_stay_whole(page):
+    page = page.format(long="Many words. " * 75, short="Few words. " * 14)
+    whole = [" ".join(line.split()) for line in re.sub("<[^>]*>", "\n", page).split("\n") if line.strip()]
+    menu = "<nav><a href=x>Menu</a></nav>"
+    assert html_text.main_text(f"<body>{menu}{page}<footer>(c)</footer>").split("\n") == whole
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>Höhe</p>", "x"), (1, "u", "<p>Höhe</p>", "x"), (None, None, None, None)], "page_id long, url string, html string, text string")
     assert sorted(r.n_chars for r in html_text.extract_text(pages).collect()) == [0, 4, 4]
