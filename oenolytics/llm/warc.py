@@ -97,6 +97,7 @@ def read_records(source: BinaryIO, max_record: int = 1 << 28) -> Iterator[dict]:
     """Records of an archive, compressed member by member or plain, and the gaps between them.
 
     Each has ``offset`` and ``length`` in the file; a gap has a ``problem`` and no other value.
+    Records and gaps inside a compressed member have the member's place.
     Memory holds one record, of at most ``max_record`` bytes in the file.
     """
     data, base, gap, problem, ended = b"", 0, None, "", False
@@ -145,17 +146,24 @@ def read_records(source: BinaryIO, max_record: int = 1 << 28) -> Iterator[dict]:
 
 
 def _member(data: bytes) -> tuple[list[dict], int]:
-    """All records of the compressed member at the start, and where it ends."""
+    """All records of the compressed member at the start, with the gaps between them, and where it ends."""
     inflate = zlib.decompressobj(wbits=31)
     plain = inflate.decompress(data)
     if not inflate.eof:
         raise EOFError("member does not end")
     records, at = [], 0
     while at < len(plain):
-        one, at = parse_record(plain, at)
-        records.append(one)
-    if not records:
-        raise Damaged("member without a record; digest differs")
+        try:
+            one, at = parse_record(plain, at)
+            records.append(one)
+        except Damaged as error:
+            if not records or records[-1]["problem"] is None:
+                records.append({"problem": str(error)})
+            at = plain.find(VERSION, at + 1)
+            if at < 0:
+                break
+    if all(r["problem"] for r in records):
+        raise Damaged(records[0]["problem"] if records else "member without a record; digest differs")
     return records, len(data) - len(inflate.unused_data)
 
 

@@ -54,6 +54,14 @@ def test_damaged_archives_lose_only_damaged_records(packed):
     assert sum(r["length"] for r in read) == sum(map(len, records)) and sum(bool(r["problem"]) for r in read) == 3
 
 
+def test_damaged_record_in_a_member_of_several():
+    records = [warc.record(k, "u", b"page %d" % k, None, "2020-01-01T00:00:00Z") for k in range(4)]
+    records[1] = records[1].replace(b"page 1", b"pagX 1")  # damaged on purpose for this test
+    found = list(warc.read_records(io.BytesIO(gzip.compress(b"".join(records)))))
+    assert [one.get("payload") for one in found] == [b"page 0", None, b"page 2", b"page 3"]
+    assert [bool(one["problem"]) for one in found] == [False, True, False, False]
+
+
 def test_equal_pages_are_stored_once(spark):
     pages = spark.createDataFrame([(1, "a", "x"), (2, "b", "x"), (3, None, None), (4, "d", ""), (None, "e", "x"), (5, "f", "y")], "page_id long, url string, html string")
     found = {r.page_id: (r.record_type, r.refers_to, r.payload_bytes) for r in warc.archive_pages(pages).collect()}
