@@ -41,3 +41,12 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     """The frame without columns of these names, whatever their case."""
     taken = {n.lower() for n in names}
     return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() not in taken])
+
+
+#: Bytes as they count for words: A-Z in lower case, ASCII other than letters and digits as a space.
+_WORD_BYTES = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256)).lower()
+
+
+def plain_words(text: str) -> list[bytes]:
+    """Runs of ASCII letters and digits and of all characters beyond ASCII, A-Z in lower case, as UTF-8."""
+    return text.encode("utf-8", "replace").translate(_WORD_BYTES).split()

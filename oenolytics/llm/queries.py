@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oenolytics.llm import (
-    decontamination, html_text, language_id, mixing, neighbours, quality, simhash, suffix_dedup, warc,
+    decontamination, html_text, language_id, licenses, mixing, neighbours, quality, resampling, simhash, suffix_dedup, warc,
 )
 
+#: The notices that license digests count.
+COUNTED_NOTICES = ["cc by", "general public license", "all rights reserved"]
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -75,3 +78,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.search(neighbours.index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they read like the benchmark's texts."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=10, min_words=20)
+
+
+def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices and expressions of every document, and how much they restrict its use."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return licenses.license_digest(licenses.scan_licenses(docs), COUNTED_NOTICES)
