@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Model
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,12 @@ def positive_probability(col: str = "probability") -> Column:
     return vector_to_array(F.col(col))[1]
 
 
+def with_positive_share(model: Model, rows: DataFrame, name: str) -> DataFrame:
+    """Rows scored by a fitted classifier, with P(label = 1) in the column ``name``."""
+    scored = model.transform(rows)
+    return scored.withColumn(name, positive_probability() if "probability" in scored.columns else F.col("prediction"))
+
+
 def positive_raw_score(col: str = "rawPrediction") -> Column:
     """The raw score of class 1 (the margin for logistic regression)."""
     return vector_to_array(F.col(col))[1]

@@ -11,12 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.util import inheritable_thread_target
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 
@@ -37,7 +32,13 @@ ALL_REGRESSOR_KINDS = ["linear", "tree", "forest", "gbt"]
 
 def classifier(kind: str, features: str = "features", label: str = "label", seed: int = SEED):
     """A binary classifier: logistic (no penalty, 10 steps), tree (Gini, depth 3),
-    forest (20 trees, depth 5, sqrt feature subsets) or gbt (10 rounds, depth 5, step 0.1)."""
+    forest (20 trees, depth 5, sqrt feature subsets) or gbt (10 rounds, depth 5, step 0.1).
+
+    Tree and forest average the 0/1 label, so that each leaf predicts its own share of ones.
+    MLlib's classification trees merge sibling leaves of the same majority, and all rows
+    there would rank alike. Splits are the same: the variance of a 0/1 label is half its
+    Gini impurity. ``metrics.with_positive_share`` reads the probability of any kind.
+    """
     common = {"featuresCol": features, "labelCol": label}
     if kind == "logistic":
         return LogisticRegression(
@@ -45,10 +46,10 @@ def classifier(kind: str, features: str = "features", label: str = "label", seed
             threshold=0.5, family="binomial", **common,
         )
     if kind == "tree":
-        return DecisionTreeClassifier(maxDepth=3, impurity="gini", maxBins=32, seed=seed, **common)
+        return DecisionTreeRegressor(maxDepth=3, impurity="variance", maxBins=32, seed=seed, **common)
     if kind == "forest":
-        return RandomForestClassifier(
-            numTrees=20, maxDepth=5, impurity="gini", maxBins=32, featureSubsetStrategy="sqrt",
+        return RandomForestRegressor(
+            numTrees=20, maxDepth=5, impurity="variance", maxBins=32, featureSubsetStrategy="sqrt",
             bootstrap=True, seed=seed, **common,
         )
     if kind == "gbt":

@@ -93,6 +93,7 @@ def signature_words(counts: DataFrame, group: str, k: int = 20) -> DataFrame:
     size, rest = F.col("_size"), F.col("_total") - F.col("_size")
     share = F.col("_all") / F.col("_total")
     score = 2 * (a * F.log(a / (size * share)) + F.when(b > 0, b * F.log(b / (rest * share))).otherwise(0.0))
-    typical = rows.where((rest > 0) & (a * rest > b * size)).withColumn("score", score)
+    exact = [x.cast("decimal(19,0)") for x in (a, rest, b, size)]  # products of counts exceed a bigint
+    typical = rows.where((rest > 0) & (exact[0] * exact[1] > exact[2] * exact[3])).withColumn("score", score)
     order = Window.partitionBy(group).orderBy(F.desc("score"), "word")
     return typical.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(group, "rank", "word", "count", "score")

@@ -15,7 +15,7 @@ from oenolytics.functions.labels import category_label, threshold_label
 from oenolytics.operators import diagnostics as diag
 from oenolytics.operators import models as M
 from oenolytics.operators import profile
-from oenolytics.operators.metrics import positive_probability, positive_raw_score, roc_auc
+from oenolytics.operators.metrics import positive_probability, positive_raw_score, roc_auc, with_positive_share
 from oenolytics.plans.results import JobResult
 from oenolytics.sources.tables import read_cohort, read_cohorts, stack_cohorts
 
@@ -59,8 +59,7 @@ def fit_classifiers(frame: DataFrame, kinds: list[str], seed: int = M.SEED) -> t
 
         def fit_one(kind, _):
             model = M.classifier(kind, seed=seed).fit(train)
-            scored = model.transform(test).select("label", positive_probability().alias("p1"))
-            return model, roc_auc(scored, "p1", class_counts=test_classes)
+            return model, roc_auc(with_positive_share(model, test, "p1"), "p1", class_counts=test_classes)
 
         done = M.run_concurrently(frame.sparkSession, {k: None for k in kinds}, fit_one)
         results, fitted = [], {}

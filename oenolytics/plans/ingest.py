@@ -117,8 +117,8 @@ def file_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_deliveries(spark: SparkSession, lines: DataFrame, root: str, version: int | None = None) -> int:
     """Add a batch of export lines to the sample, quarantine and delivery tables under ``root``.
 
-    Only the rows of the batch are written, as version ``version`` (default:
-    next), which is returned. Readers decide which delivery of a path counts,
+    The rows of the batch are written as version ``version`` (default: next),
+    which is returned; small versions are folded into later ones. Readers decide which delivery of a path counts,
     so batches may come in any order and more than once. The delivery table
     is written last and marks the version.
     """
@@ -128,9 +128,10 @@ def merge_deliveries(spark: SparkSession, lines: DataFrame, root: str, version:
     try:
         rows = good_rows(batch, ["source_file", "line_no", "received_at", "cohort"]).select(*STORED_SCHEMA.names)
         deliveries = batch.groupBy("source_file").agg(F.min("received_at").alias("received_at"))
-        snapshots.write_version(rows, f"{root}/{SAMPLES}", version, partition_by=["cohort"])
-        snapshots.write_version(quarantined(batch), f"{root}/{QUARANTINE}", version)
-        snapshots.write_version(deliveries, f"{root}/{DELIVERIES}", version)
+        committed = snapshots.committed_versions(spark, f"{root}/{DELIVERIES}", below=version)
+        for table, added, by in [(SAMPLES, rows, ["cohort"]), (QUARANTINE, quarantined(batch), []), (DELIVERIES, deliveries, [])]:
+            whole = snapshots.with_earlier(added, f"{root}/{table}", version, committed).drop(snapshots.VERSION)
+            snapshots.write_version(whole, f"{root}/{table}", version, partition_by=by)
     finally:
         batch.unpersist()
     return version

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from oenolytics.functions.text import drop_trailing_cr
 from oenolytics.operators import text as T
+from oenolytics.plans.presentation import rounded, rounded_sql
 from oenolytics.session import fresh_dir
 from oenolytics.sources.tables import read_table
 from oenolytics.sources.text import read_counts_text, write_counts_text
@@ -99,9 +100,7 @@ WORD_COUNT_NOTES_SQL = f"SELECT word, count(*) AS count FROM {_TOKENS_SQL} GROUP
 
 def write_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the note token counts as text lines into a new folder and read them back."""
-    out = fresh_dir(spark, "word_counts")
-    write_counts_text(T.word_counts(_read_notes(spark, data_dir)), out)
-    return read_counts_text(spark, out)
+    return word_count_notes(spark, data_dir)
 
 
 WRITE_WORD_COUNTS_SQL = WORD_COUNT_NOTES_SQL
@@ -111,10 +110,10 @@ def panel_signature_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 words that set each tasting panel's notes apart from those of the other panels."""
     panel = F.get(F.split("source_file", "/"), 1).alias("panel")
     counts = T.word_counts(_read_notes(spark, data_dir).select(panel, "value"), by=("panel",))
-    return T.signature_words(counts.where("word != ''"), "panel")
+    return rounded(T.signature_words(counts.where("word != ''"), "panel"))
 
 
-PANEL_SIGNATURE_WORDS_SQL = f"""
+PANEL_SIGNATURE_WORDS_SQL = rounded_sql(f"""
 WITH c AS (SELECT string_split(source_file, '/')[2] AS panel, word, count(*) AS a FROM {_TOKENS_SQL} WHERE word <> '' GROUP BY ALL),
 w AS (SELECT *, sum(a) OVER (PARTITION BY word) - a AS b, sum(a) OVER (PARTITION BY panel) AS size_a,
              sum(a) OVER () - sum(a) OVER (PARTITION BY panel) AS size_b FROM c),
@@ -123,4 +122,4 @@ r AS (SELECT panel, word, a AS count,
              2 * (a * ln(a / (size_a * p)) + CASE WHEN b > 0 THEN b * ln(b / (size_b * p)) ELSE 0 END) AS score FROM s)
 SELECT panel, CAST(row_number() OVER (PARTITION BY panel ORDER BY score DESC, word) AS INTEGER) AS rank, word, count, score
 FROM r QUALIFY rank <= 20
-"""
+""", ["score"])

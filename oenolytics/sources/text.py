@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE_SEP = "\n"
+BYTE_ORDER_MARK = "\ufeff"
+WORD_JOINER = "\u2060"
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -20,9 +22,12 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_counts_text(counts: DataFrame, path: str, word: str = "word", count: str = "count") -> None:
     """Write one 'word TAB count' line per row as text part files.
 
-    Fails when ``path`` already exists, so an earlier result is never overwritten.
+    Fails when ``path`` already exists, so an earlier result is never overwritten. Readers
+    drop a byte-order mark at the beginning of a file, so a word that begins with one gets a
+    word joiner in front (as does a word that begins with a joiner, to tell them apart).
     """
-    lines = counts.select(F.concat_ws("\t", F.col(word), F.col(count).cast("string")).alias("value"))
+    marked = F.regexp_replace(F.col(word), f"^(?=[{BYTE_ORDER_MARK}{WORD_JOINER}])", WORD_JOINER)
+    lines = counts.select(F.concat_ws("\t", marked, F.col(count).cast("string")).alias("value"))
     lines.write.mode("errorifexists").option("lineSep", LINE_SEP).text(path)
 
 
@@ -34,4 +39,4 @@ def read_counts_text(spark: SparkSession, path: str) -> DataFrame:
     lines = read_text_lines(spark, path)
     count = F.substring_index(F.col("value"), "\t", -1)
     word = F.substring(F.col("value"), F.lit(1), F.char_length("value") - F.char_length(count) - 1)
-    return lines.select(word.alias("word"), count.cast("bigint").alias("count"))
+    return lines.select(F.regexp_replace(word, f"^{WORD_JOINER}", "").alias("word"), count.cast("bigint").alias("count"))

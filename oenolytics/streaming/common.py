@@ -35,24 +35,29 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
         raise RuntimeError(f"stream failed: {error}")
 
 
-def append_versions(root: str):
-    """A foreachBatch function that adds each micro-batch to a table as a version of its own.
+def append_versions(root: str, schema: StructType, keys: list[str]):
+    """A foreachBatch function that adds each micro-batch to a table as a version, folding in earlier ones.
 
-    A version holds only the rows of its batch; a replayed batch writes the same version again.
+    A replayed batch writes the same version again.
     """
 
     def append(batch: DataFrame, epoch_id: int) -> None:
-        snapshots.write_version(batch, root, epoch_id)
+        rows = snapshots.with_earlier(batch.select(*schema.names), root, epoch_id)
+        snapshots.write_version(_newest(rows, schema, keys), root, epoch_id)
 
     return append
 
 
+def _newest(rows: DataFrame, schema: StructType, keys: list[str]) -> DataFrame:
+    """The row of each key from its newest version."""
+    rest = [f.name for f in schema if f.name not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), snapshots.VERSION).alias("_row"))
+    return newest.select(*keys, "_row.*").select(*schema.names)
+
+
 def read_latest(spark: SparkSession, root: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The newest row of each key over all committed versions (empty before the first batch).
+    """The newest row of each key (empty before the first batch).
 
     Keys match null-safely: a null score is its own key.
     """
-    rows = snapshots.read_versions(spark, root, schema)
-    rest = [f.name for f in schema if f.name not in keys]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), snapshots.VERSION).alias("_row"))
-    return newest.select(*keys, "_row.*").select(*schema.names)
+    return _newest(snapshots.read_versions(spark, root, schema), schema, keys)

@@ -46,7 +46,7 @@ def word_count_stream(spark: SparkSession, source: str, root: str, checkpoint: s
     """Running token counts of note lines; each micro-batch adds the words it changed."""
     lines = read_stream(spark, source, LINES_SCHEMA, files_per_batch)
     counts = T.word_counts(lines)
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(append_versions(root)), checkpoint)
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(append_versions(root, WORD_COUNTS_SCHEMA, ["word"])), checkpoint)
     return read_latest(spark, root, WORD_COUNTS_SCHEMA, ["word"])
 
 
@@ -60,7 +60,7 @@ def histogram_stream(spark: SparkSession, sources: dict[str, str], root: str, ch
     """Running sample counts per cohort and score (null its own score)."""
     rows = cohort_streams(spark, sources, files_per_batch)
     counts = rows.groupBy("cohort", QUALITY).agg(F.count(F.lit(1)).alias("n"))
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(append_versions(root)), checkpoint)
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(append_versions(root, HISTOGRAM_SCHEMA, ["cohort", QUALITY])), checkpoint)
     return read_latest(spark, root, HISTOGRAM_SCHEMA, ["cohort", QUALITY])
 
 
@@ -81,7 +81,7 @@ def intake_stream(spark: SparkSession, sources: dict[str, str], root: str, check
     daily = rows.groupBy("cohort", F.to_date("measured_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(QUALITY).alias("n_scored"),
         F.sum(F.col(QUALITY).cast("bigint")).alias("sum_quality"))
-    run_to_end(daily.writeStream.outputMode("update").foreachBatch(append_versions(root)), checkpoint)
+    run_to_end(daily.writeStream.outputMode("update").foreachBatch(append_versions(root, INTAKE_STATE_SCHEMA, ["cohort", "day"])), checkpoint)
     state = read_latest(spark, root, INTAKE_STATE_SCHEMA, ["cohort", "day"])
     return state.select(
         "cohort", "day", "n_rows", "n_scored",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from oenolytics.operators import models as M
 from oenolytics.operators.features import assemble
-from oenolytics.operators.metrics import roc_auc
+from oenolytics.operators.metrics import roc_auc, with_positive_share
 from oenolytics.plans import classification as C
 from oenolytics.plans import regression as R
 from tests.compare import check_against_sql
@@ -174,13 +174,20 @@ def test_golden_boosted_trees_on_separable_scores(spark):
     assert float(neg["probability"][0]) == pytest.approx(0.93412217565278, abs=1e-9)
 
 
-def test_forest_probability_is_mean_of_tree_votes(spark, sf_small):
+def test_forest_probability_is_mean_of_tree_shares(spark, sf_small):
     frame = C.task_frame(C.read_cohorts(spark, sf_small), C.TASTY)
     model = M.classifier("forest").fit(frame.filter("split = 'train'"))
-    for r in model.transform(frame.filter("split = 'test'")).limit(20).collect():
-        raw = r["rawPrediction"].toArray()
-        assert raw.sum() == pytest.approx(20.0)
-        assert float(r["probability"][1]) == pytest.approx(raw[1] / 20.0, abs=1e-12)
+    for r in with_positive_share(model, frame.filter("split = 'test'"), "p1").limit(20).collect():
+        shares = [tree.predict(r["features"]) for tree in model.trees]
+        assert len(shares) == 20 and r["p1"] == pytest.approx(sum(shares) / 20.0, abs=1e-12)
+
+
+def test_every_leaf_of_a_tree_classifier_keeps_its_share(spark):
+    # Made-up scores: both halves are mostly 0, yet not equally often.
+    rows = spark.createDataFrame([(float(x), float(k < 1 + 3 * x)) for x in (0, 1) for k in range(10)], "x double, label double")
+    frame = assemble(rows, ["x"])
+    scored = with_positive_share(M.classifier("tree").fit(frame), frame, "p1")
+    assert {(r["x"], r["p1"]) for r in scored.collect()} == {(0.0, 0.1), (1.0, 0.4)}
 
 
 def test_multi_step_jobs_produce_their_side_tables(spark, sf_small):

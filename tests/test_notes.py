@@ -44,6 +44,20 @@ def test_text_sink_round_trip_and_refuses_existing_folder(spark):
         write_counts_text(counts, out)
 
 
+@pytest.mark.parametrize("word", ["\ufeffoak", "\ufeff", "\u2060oak", "\u2060\ufeffoak", "\ufeff\ufeffoak"])
+def test_a_byte_order_mark_survives_at_the_beginning_of_a_file(spark, word):
+    counts = spark.createDataFrame([(word, 3), ("pear", 2)], "word string, count bigint").coalesce(1)
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "counts")
+    write_counts_text(counts, out)
+    assert sorted(tuple(r) for r in read_counts_text(spark, out).collect()) == sorted([(word, 3), ("pear", 2)])
+
+
+def test_signature_words_of_very_large_counts(spark):
+    rows = [("a", "oak", 10**9), ("b", "oak", 5), ("a", "pear", 10**10), ("b", "pear", 2 * 10**10)]
+    found = T.signature_words(spark.createDataFrame(rows, "panel string, word string, count bigint"), "panel").collect()
+    assert [(r["panel"], r["word"]) for r in sorted(found)] == [("a", "oak"), ("b", "pear")]
+
+
 def test_approx_top_words_error_bound(spark, sf_mid):
     lines = spark.read.parquet(f"{sf_mid}/tasting_notes.parquet").repartition(5)
     exact = Counter()
