@@ -8,11 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from oenolytics.plans import (
-    classification, ingest, model_selection, notes, preparation, profiling, quality_checks, regression, samples,
+    classification, ingest, model_selection, notes, preparation, profiling, quality_checks, regression, same_wines, samples,
+    uncertainty,
 )
 from oenolytics.streaming import jobs as streaming
 
-JOB_MODULES = [profiling, preparation, classification, regression, model_selection, notes, ingest, samples, quality_checks, streaming]
+JOB_MODULES = [profiling, preparation, classification, regression, model_selection, notes, ingest, samples, same_wines, uncertainty, quality_checks, streaming]
 
 # Functions whose public name differs from the job name.
 RENAMED = {"union_cohorts_job": "union_cohorts"}
