@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from oenolytics.session import fresh_dir
 
@@ -12,18 +14,6 @@ from oenolytics.session import fresh_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def saved(df: DataFrame, kind: str) -> DataFrame:
-    """The frame written once to the shared work folder and read back.
-
-    Later steps reuse the files instead of computing the frame again, lost
-    executors lose nothing, and the planner knows the true size, so that it
-    broadcasts only what is small.
-    """
-    path = fresh_dir(df.sparkSession, kind)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def saved_by_key(df: DataFrame, key: str, kind: str) -> DataFrame:
     """Like :func:`saved`, in buckets of the key, so that joins on it leave these rows where they are."""
     spark = df.sparkSession
@@ -43,6 +33,19 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() not in taken])
 
 
+def set_aside(df: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """The frame with all but the used columns under names of their own, and a function that restores them.
+
+    Columns that a step adds in between can't clash with those of the input. The function
+    returns the columns of the input, and added ones that it is given the names of.
+    """
+    names = {c: c if c in used else f"kept_{i}" for i, c in enumerate(df.columns)}
+    return (
+        df.select(*[F.col(f"`{c}`").alias(name) for c, name in names.items()]),
+        lambda result, *added: result.select(*[F.col(f"`{name}`").alias(c) for c, name in names.items()], *added),
+    )
+
+
 #: Bytes as they count for words: A-Z in lower case, ASCII other than letters and digits as a space.
 _WORD_BYTES = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256)).lower()
 

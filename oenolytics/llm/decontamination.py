@@ -59,11 +59,15 @@ class Items:
         self.words = [i.tolist() for i in self.items]
         self.lengths = np.array([len(i) for i in self.items], dtype=np.int64)
         self.edits = np.floor((1 - settings.similarity) * self.lengths + 1e-9).astype(np.int64)
-        # So many edits leave at least one run of this many words untouched.
-        self.run = int(np.clip(-(-(self.lengths - self.edits) // (self.edits + 1)), 1, 3).min()) if kept else 1
-
-        runs = [(key, k, at) for k, item in enumerate(self.items) for at, key in enumerate(self.runs(item).tolist())]
-        self.run_keys, self.run_items, self.run_places = np.array(sorted(runs), dtype=np.int64).reshape(-1, 3).T
+        # An item's edits leave at least one run of so many words untouched. Items are looked up by the runs of
+        # their own length, so that a very short one doesn't make every common word a reason to look for the others.
+        lengths = np.clip(-(-(self.lengths - self.edits) // (self.edits + 1)), 1, 3)
+        self.shared_runs = {}
+        for run in np.unique(lengths).tolist():
+            runs = [(key, k, at) for k in np.flatnonzero(lengths == run).tolist() for at, key in enumerate(self.runs(self.items[k], run).tolist())]
+            begins = np.zeros(len(self.numbers) + 1, dtype=bool)
+            begins[[self.items[k][at] for _, k, at in runs]] = True
+            self.shared_runs[run] = begins, *np.array(sorted(runs), dtype=np.int64).reshape(-1, 3).T
 
         # Items of similar length form a class; its samples come from the part of the walk that stays inside all of them.
         self.classes = np.floor(np.log(np.maximum(self.lengths, 1)) / np.log(1.5)).astype(np.int64)
@@ -83,16 +87,27 @@ class Items:
                 order = np.argsort(keys)
                 self.sampled[c].append((keys[order], members[order]))
 
-    def runs(self, numbers: np.ndarray) -> np.ndarray:
-        """Key of the run of words at each place; 0 if it holds a word that no item has."""
-        keys = numbers[: len(numbers) - self.run + 1].copy()
+    def runs(self, numbers: np.ndarray, run: int) -> np.ndarray:
+        """Key of the ``run`` words at each place; 0 if one of them is in no item."""
+        places = max(len(numbers) - run + 1, 0)
+        keys = numbers[:places].copy()
         known = keys > 0
-        for k in range(1, self.run):
-            word = numbers[k: len(numbers) - self.run + 1 + k]
+        for k in range(1, run):
+            word = numbers[k: places + k]
             keys = (keys << RUN_BITS) | word
             known &= word > 0
         return keys * known
 
+    def hits(self, numbers: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places at which an item's run of ``run`` words may begin, and their keys."""
+        keys = self.runs(numbers, run)
+        at = np.flatnonzero(self.shared_runs[run][0][numbers[:len(keys)]] & (keys > 0))
+        return at, keys[at]
+
+    def may_hold(self, numbers: np.ndarray) -> bool:
+        """Whether a text has any such place."""
+        return any(len(self.hits(numbers, run)[0]) for run in self.shared_runs)
+
     def samples(self, numbers: np.ndarray, starts: np.ndarray, c: int) -> Iterator[np.ndarray]:
         """For each sample of the class, a key of the places that it takes from the walks at ``starts``.
 
@@ -112,15 +127,18 @@ class Items:
 
     def candidates(self, numbers: np.ndarray) -> np.ndarray:
         """Pairs (place, item) at which an item may begin, each once."""
-        keys = self.runs(numbers)
-        hits = np.flatnonzero(keys)
-        low = np.searchsorted(self.run_keys, keys[hits], "left")
-        n = np.searchsorted(self.run_keys, keys[hits], "right") - low
-        row = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-        begins = np.repeat(hits, n) - self.run_places[row]
+        begins, owners = [], []
+        for run, (_, run_keys, items, places) in self.shared_runs.items():
+            hits, keys = self.hits(numbers, run)
+            low = np.searchsorted(run_keys, keys, "left")
+            n = np.searchsorted(run_keys, keys, "right") - low
+            row = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+            begins.append(np.repeat(hits, n) - places[row])
+            owners.append(items[row])
+        begins, classes = np.concatenate(begins), self.classes[np.concatenate(owners)]
         found = [np.empty((0, 2), dtype=np.int64)]
-        for c in np.unique(self.classes[self.run_items[row]]):
-            near = begins[self.classes[self.run_items[row]] == c]
+        for c in np.unique(classes):
+            near = begins[classes == c]
             # Words inserted or removed before the shared run move the beginning.
             starts = np.unique(np.clip(near[:, None] + np.arange(-2, 3), 0, len(numbers) - 1))
             for keys, (known, members) in zip(self.samples(numbers, starts, c), self.sampled[c]):
@@ -163,7 +181,7 @@ def find_leaks(texts: list[str | None], items: Items) -> list[list[tuple[int, in
     for k, text in enumerate(texts):
         words = words_of(text)
         found = np.fromiter(map(items.numbers.get, words, repeat(0)), dtype=np.int64, count=len(words))
-        if len(found) >= items.run and items.runs(found).any():
+        if items.may_hold(found):
             numbers += [found, np.zeros(pad, dtype=np.int64)]
             owners.append(k)
             begins.append(total)

@@ -1,10 +1,12 @@
 """Mixing sources to target weights by weighted fair queueing.
 
 Each source plays its documents in a shuffled order. A document's virtual finish
-time is the number of words its source has played up to its end, divided by the
+time is the number of words its source has played up to its middle, divided by the
 source's target, so every source reaches its target at time 1. Sorted by that time,
 the documents of all sources interleave in proportion to the targets, and the mix
-ends where the total budget is used up. A source whose target exceeds its size plays
+ends where the total budget is used up. Counted to the middle, a very long document
+that the end falls into takes its source past the target, or leaves it short, by half
+of its words at most. A source whose target exceeds its size plays
 again from the start.
 """
 
@@ -15,7 +17,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oenolytics.llm.common import WORD, saved, without
+from oenolytics.llm.common import WORD, without
+from oenolytics.session import saved
 
 RESULTS = ("size", "source_size", "target", "copies", "taken", "first_finish")
 
@@ -121,7 +124,7 @@ def _finish_times(docs: DataFrame, schedule: DataFrame, in_slice) -> DataFrame:
     """Documents with their source's figures and the virtual finish time of their first copy."""
     up_to_here = Window.partitionBy("source", "_slice").orderBy("_order").rowsBetween(Window.unboundedPreceding, 0)
     joined = _join_source(docs.withColumn("_slice", in_slice), schedule, "_slice")
-    played = F.col("_before") + F.sum("size").over(up_to_here)
+    played = F.col("_before") + F.sum("size").over(up_to_here) - F.col("size") / 2
     return joined.withColumn("first_finish", F.when(F.col("target") > 0, played / F.col("target")))
 
 

@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oenolytics.llm.common import plain_words, saved
+from oenolytics.llm.common import plain_words
+from oenolytics.session import saved
 
 
 @dataclass(frozen=True)

@@ -15,8 +15,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oenolytics.llm.common import saved, without
-from oenolytics.llm.components import components
+from oenolytics.llm.common import set_aside, without
+from oenolytics.operators.components import linked_groups
+from oenolytics.session import saved
 
 
 def simhash(text: str | None, shingle: int = 3) -> int:
@@ -164,7 +165,7 @@ def near_duplicates(prints: DataFrame, radius: int = 2) -> DataFrame:
     included, belong together. Repeated rows stay; an empty table gives no rows.
     """
     codes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")), "fingerprints")
-    roots = components(link_fingerprints(codes, radius))
+    roots = linked_groups(link_fingerprints(codes, radius))
     placed = codes.join(roots, codes["fingerprint"] == roots["node"], "left")
     placed = placed.select("fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root"))
     lowest = placed.groupBy("root").agg(F.min("smallest").alias("component_id"))
@@ -177,9 +178,9 @@ def keep_one(docs: DataFrame, radius: int = 2, shingle: int = 3) -> DataFrame:
     All columns are kept. Among repeated rows the first stays; rows without an id go only if
     another of their component has one or comes first.
     """
-    columns = docs.columns
+    docs, restored = set_aside(docs, "doc_id", "text")
     rows = saved(add_fingerprints(docs, shingle).withColumn("_row", F.monotonically_increasing_id()), "fingerprinted")
     groups = near_duplicates(rows.select("doc_id", "fingerprint", "_row"), radius)
     first = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint"))).agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(*[f"`{c}`" for c in columns])
+    return restored(rows.join(first.select("first._row"), "_row", "left_semi"))

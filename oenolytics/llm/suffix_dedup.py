@@ -19,8 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oenolytics.llm.common import saved, saved_by_key, without
+from oenolytics.llm.common import saved_by_key, set_aside, without
 from oenolytics.llm.suffix_order import suffix_order
+from oenolytics.session import saved
 
 GRAM = 32  # bytes of a hash
 SPLIT = 4096  # strings in a segment at most
@@ -138,24 +139,28 @@ def _segment_texts(rows: DataFrame, wanted: DataFrame, length: int) -> DataFrame
         cut, "anchor long, checksum long, copies long, bytes binary")
 
 
-def _search_shards(parts: DataFrame, shards: int, length: int, load: int = 1 << 21) -> DataFrame:
+def _search_shards(parts: DataFrame, shards: int, length: int, load: int = 1 << 20) -> DataFrame:
     """Ranges ``low`` to ``high`` of repeated strings in each segment (``anchor``, ``checksum``).
 
-    A task sorts its shard in loads of about ``load`` bytes, cut between hashes.
+    A task sorts its shard in loads of at most ``load`` bytes, cut between hashes; only
+    segments that share a hash are sorted together whatever their size.
     """
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[tuple] = []
-        size = 0
+        held: list[tuple] = []  # whole groups of equal hash
+        group: list[tuple] = []
+        size = group_size = 0
         for batch in batches:
             for row in batch[["anchor", "checksum", "copies", "bytes"]].itertuples(index=False):
-                if size > load and row[0] != held[-1][0]:
+                if group and row[0] != group[-1][0]:
+                    held, size, group, group_size = held + group, size + group_size, [], 0
+                group.append(tuple(row))
+                group_size += len(row[3])
+                if held and size + group_size > load:
                     yield found(held)
                     held, size = [], 0
-                held.append(tuple(row))
-                size += len(row[3])
-        if held:
-            yield found(held)
+        if held or group:
+            yield found(held + group)
 
     def found(held: list[tuple]) -> pd.DataFrame:
         ranges = repeated_strings([h[3] for h in held], [h[2] for h in held], length)
@@ -186,7 +191,7 @@ def _count_strings(parts: DataFrame, length: int) -> DataFrame:
     return ranges.agg(F.min("at").alias("low"), (F.max("at") + 1).alias("high")).drop("run")
 
 
-def mark_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 25, crowd_bytes: int = 1 << 22) -> DataFrame:
+def mark_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 25, crowd_bytes: int = 1 << 21) -> DataFrame:
     """Documents with the column ``repeats``: start and end bytes, in turn, of all repeated passages of ``text``.
 
     A byte counts if a string of ``length`` bytes that covers it also starts anywhere else in
@@ -198,7 +203,8 @@ def mark_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 25,
     """
     if length <= GRAM:
         raise ValueError(f"length must exceed {GRAM} bytes")
-    rows = saved_by_key(without(docs, "repeats").withColumn("_row", F.monotonically_increasing_id()), "_row", "numbered_documents")
+    docs, restored = set_aside(without(docs, "repeats"), "text")
+    rows = saved_by_key(docs.withColumn("_row", F.monotonically_increasing_id()), "_row", "numbered_documents")
     filed = saved(_file_segments(rows, length), "segments")
     kinds = filed.groupBy("anchor", "checksum").agg(
         F.count("*").alias("copies"), F.sum("times").alias("times"), F.min(F.struct("_row", "start", "n")).alias("first"))
@@ -216,7 +222,8 @@ def mark_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 25,
         "_row", (F.col("start") + F.col("low")).alias("from"), (F.col("start") + F.col("high") + length - 1).alias("to"))
     per_row = spans.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("repeats"))
     flat = F.flatten(F.transform("repeats", lambda s: F.array(s["from"], s["to"])))
-    return rows.join(per_row.select("_row", flat.alias("repeats")).hint("shuffle_hash"), "_row", "left").drop("_row")
+    marked = rows.join(per_row.select("_row", flat.alias("repeats")).hint("shuffle_hash"), "_row", "left")
+    return restored(marked, "repeats")
 
 
 def _runs(repeats: np.ndarray | None) -> list[tuple[int, int]]:
@@ -266,5 +273,5 @@ def remove_repeats(marked: DataFrame) -> DataFrame:
                 for text, marks in zip(texts, repeats)
             ], dtype=object)
 
-    cut = marked.withColumn("text", rest("text", "repeats"))
+    cut = marked.withColumn("text", rest.asNondeterministic()("text", "repeats"))  # else the filter would cut texts again
     return cut.where("repeats is null or length(text) > 0").drop("repeats")

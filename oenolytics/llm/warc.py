@@ -22,8 +22,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oenolytics.llm.common import saved, without
-from oenolytics.session import fresh_dir
+from oenolytics.llm.common import without
+from oenolytics.session import fresh_dir, saved
 
 MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
@@ -61,7 +61,7 @@ class Damaged(ValueError):
     """A record that fails a check."""
 
 
-def parse_record(data: bytes, start: int = 0) -> tuple[dict, int]:
+def parse_record(data: bytes, start: int = 0, max_record: int | None = None) -> tuple[dict, int]:
     """The record at ``start`` and where it ends; :class:`Damaged` names the check that fails."""
     if not data.startswith(VERSION, start):
         raise Damaged("no version line")
@@ -75,6 +75,8 @@ def parse_record(data: bytes, start: int = 0) -> tuple[dict, int]:
     if not head.get("content-length", "").isdecimal():
         raise Damaged("no length")
     end = body + int(head["content-length"])
+    if max_record is not None and end - start > max_record:
+        raise Damaged("too long")
     if data[end:end + 4] != b"\r\n\r\n":
         raise Damaged("length does not lead to the record's end")
     block = data[body:end]
@@ -98,60 +100,71 @@ def read_records(source: BinaryIO, max_record: int = 1 << 28) -> Iterator[dict]:
 
     Each has ``offset`` and ``length`` in the file; a gap has a ``problem`` and no other value.
     Records and gaps inside a compressed member have the member's place.
-    Memory holds one record, of at most ``max_record`` bytes in the file.
+    Memory holds one record, of at most ``max_record`` bytes in the file; longer ones are gaps.
     """
-    data, base, gap, problem, ended = b"", 0, None, "", False
+    data, at, base, gap, problem, ended = b"", 0, 0, None, "", False  # ``at`` is the place in ``data``, ``base`` in the file
 
     def more() -> bool:
-        nonlocal data, ended
-        chunk = source.read(max(CHUNK, len(data)))
-        data += chunk
+        nonlocal data, at, ended
+        chunk = source.read(max(CHUNK, len(data) - at))
+        data, at = data[at:] + chunk, 0
         ended = not chunk
         return not ended
 
     while True:
-        if not data and not more():
+        if at == len(data) and not more():
             break
-        found, used = [], 0
+        found, end = [], at
         while True:  # until the record is whole, wrong or too long
             try:
-                if data.startswith(MEMBER[:len(data)]):
-                    found, used = _member(data)
+                if data.startswith(MEMBER[:len(data) - at], at):
+                    found, end = _member(data, at)
                 else:
-                    one, used = parse_record(data)
+                    one, end = parse_record(data, at, max_record)
                     found = [one]
                 break
             except (Damaged, zlib.error, EOFError) as error:
                 wrong = str(error)
-                hopeless = isinstance(error, zlib.error) or wrong.endswith("digest differs") or wrong == "no version line" and len(data) >= len(VERSION)
-                if hopeless or len(data) > max_record or not more():
-                    used = 0
+                hopeless = isinstance(error, zlib.error) or wrong.endswith(("digest differs", "too long")) or wrong == "no version line" and len(data) - at >= len(VERSION)
+                if hopeless or len(data) - at > max_record or not more():
+                    end = at
                     break
-        if used:
+        if end > at:
             if gap is not None:
                 yield {"offset": gap, "length": base - gap, "problem": problem}
                 gap = None
             for one in found:
-                yield {"offset": base, "length": used, **one}
+                yield {"offset": base, "length": end - at, **one}
         else:
             if gap is None:
                 gap, problem = base, wrong
-            starts = [at for at in (data.find(MEMBER, 1), data.find(VERSION, 1)) if at > 0]
             # Without a start in sight, the last bytes may still begin one.
-            used = min(starts) if starts else len(data) if ended else max(1, len(data) - len(VERSION) + 1)
-        data = data[used:]
-        base += used
+            end = _next_start(data, at + 1)
+            if end < 0:
+                end = len(data) if ended else max(at + 1, len(data) - len(VERSION) + 1)
+        base += end - at
+        at = end
     if gap is not None:
         yield {"offset": gap, "length": base - gap, "problem": problem}
 
 
-def _member(data: bytes) -> tuple[list[dict], int]:
-    """All records of the compressed member at the start, with the gaps between them, and where it ends."""
-    inflate = zlib.decompressobj(wbits=31)
-    plain = inflate.decompress(data)
+def _next_start(data: bytes, at: int) -> int:
+    """Where the next compressed member or version line begins, -1 if there is none."""
+    version = data.find(VERSION, at)
+    member = data.find(MEMBER, at, None if version < 0 else version)
+    return version if member < 0 else member
+
+
+def _member(data: bytes, start: int) -> tuple[list[dict], int]:
+    """All records of the compressed member at ``start``, with the gaps between them, and where it ends."""
+    inflate, plain, end = zlib.decompressobj(wbits=31), [], start
+    while not inflate.eof and end < len(data):  # in pieces, as what follows the member is copied
+        plain.append(inflate.decompress(data[end:end + CHUNK]))
+        end += CHUNK
     if not inflate.eof:
         raise EOFError("member does not end")
-    records, at = [], 0
+    end = min(end, len(data)) - len(inflate.unused_data)
+    plain, records, at = b"".join(plain), [], 0
     while at < len(plain):
         try:
             one, at = parse_record(plain, at)
@@ -164,7 +177,7 @@ def _member(data: bytes) -> tuple[list[dict], int]:
                 break
     if all(r["problem"] for r in records):
         raise Damaged(records[0]["problem"] if records else "member without a record; digest differs")
-    return records, len(data) - len(inflate.unused_data)
+    return records, end
 
 
 def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, max_file_bytes: int = 1 << 28) -> list[str]:
@@ -206,8 +219,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, ma
     return [row["file"] for row in saved(records.mapInPandas(write, "file string"), "archives").collect()]
 
 
-def read_archives(spark: SparkSession, files: list[str]) -> DataFrame:
-    """Records and gaps of archives, one task per file (see :func:`read_records` for the columns)."""
+def read_archives(spark: SparkSession, files: list[str], max_record: int = 1 << 28) -> DataFrame:
+    """Records and gaps of archives, one task per file (see :func:`read_records` for the columns and ``max_record``)."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [c.split()[0] for c in COLUMNS.split(", ")]
@@ -216,7 +229,7 @@ def read_archives(spark: SparkSession, files: list[str]) -> DataFrame:
                 store, path = FileSystem.from_uri(files[k])
                 rows, held = [], 0
                 with store.open_input_stream(path, compression=None) as source:
-                    for one in read_records(source):
+                    for one in read_records(source, max_record):
                         rows.append({"file": files[k], **one})
                         held += len(one.get("payload") or b"") + 500
                         if held > 8 * CHUNK:
@@ -232,12 +245,14 @@ def archive_pages(pages: DataFrame) -> DataFrame:
     """Archive pages in a new folder of the work root, read the archives back, and list the pages.
 
     Columns: ``page_id``, ``payload_bytes`` and ``payload_digest`` of the full payload,
-    ``record_type`` and ``refers_to`` (the page that holds a revisit's payload).
+    ``record_type`` and ``refers_to`` (the page that holds a revisit's payload). Places of the
+    archives that could not be read are saved beside them, in the table ``gaps``.
     """
     spark = pages.sparkSession
-    files = write_archives(pages, fresh_dir(spark, "warc"))
-    back = without(read_archives(spark, files), "payload").where("problem is null")
-    return back.select(
+    folder = fresh_dir(spark, "warc")
+    back = saved(without(read_archives(spark, write_archives(pages, folder)), "payload"), "archive_records")
+    back.where("problem is not null").select("file", "offset", "length", "problem").write.parquet(f"{folder}/gaps")
+    return back.where("problem is null").select(
         _page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", _page("refers_to").alias("refers_to"))
 
 

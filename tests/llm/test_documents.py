@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from oenolytics.llm import decontamination, language_id, mixing, quality, simhash, suffix_dedup
 from oenolytics.llm.suffix_order import suffix_order
+from oenolytics.operators.components import linked_groups
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, size string"
 RANDOM = random.Random(4)
@@ -96,7 +97,7 @@ def test_linked_fingerprints_equal_brute_force(spark, max_shard):
                 code ^= 1 << bit
     codes = list(dict.fromkeys(codes))
     links = simhash.link_fingerprints(spark.createDataFrame([(c,) for c in codes], "fingerprint long"), 2, max_shard)
-    roots = {r.node: r.root for r in simhash.components(links).collect()}
+    roots = {r.node: r.root for r in linked_groups(links).collect()}
     expected = near_groups(codes)
     found = [roots.get(c, c) for c in codes]
     assert len(set(zip(found, expected))) == len(set(found)) == len(set(expected))
@@ -166,6 +167,23 @@ def test_leaks_with_words_that_no_item_holds(length):
     assert sum(any(leak[0] == k for leak in leaks) for k, leaks in enumerate(found)) >= 95
 
 
+def test_short_items_leave_the_search_for_others_alone():
+    chance = random.Random(3)
+    items = [[f"w{chance.randrange(400)}" for _ in range(20)] for _ in range(60)]
+    texts = [" ".join(f"w{chance.randrange(400)}" for _ in range(300)) for _ in range(50)] + ["so " + " ".join(items[7]) + " w5"]
+    found, searched = [], []
+    for short in ([], [["w5"], ["w6", "so"]]):
+        prepared = decontamination.Items(list(range(60 + len(short))), [" ".join(i) for i in items + short], decontamination.LeakSettings())
+        found.append(decontamination.find_leaks(texts, prepared))
+        searched.append(sum(len(prepared.hits(np.array([prepared.numbers.get(w, 0) for w in t.split()]), 3)[0]) for t in texts))
+    assert searched[0] == searched[1]
+    for text, without, with_short in zip(texts, *found):
+        words = text.split()
+        assert without == [leak for leak in with_short if leak[0] < 60]
+        assert [leak[0] for leak in with_short if leak[0] >= 60] == [60 + k for k, there in enumerate(("w5" in words, ("w6", "so") in zip(words, words[1:]))) if there]
+    assert [leak[0] for leak in found[0][-1]] == [7]
+
+
 def test_edit_distance_equals_the_plain_table():
     for _ in range(200):
         item = [RANDOM.randint(1, 4) for _ in range(RANDOM.randint(1, 10))]
@@ -195,6 +213,14 @@ def test_mix_reaches_its_targets(spark, docs, none):
     assert mixing.mix_sources(docs).count() == docs.count() and mixing.mix_sources(none).count() == 0
 
 
+def test_a_very_long_document_shifts_the_mix_by_half_at_most(spark):
+    rows = [(i, "w " * 10, f"s{i % 5}") for i in range(2000)] + [(5000, "w " * 6000, "s1")]
+    for seed in range(4):  # the long ones come at different places
+        mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), seed=seed)
+        for r in mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect():
+            assert abs(r.taken - r.target) <= 6000 / 2 + 10
+
+
 def test_targets_stop_at_three_times_a_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), (None, 0)], "source string, source_size long")
     targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}

@@ -54,6 +54,23 @@ def test_damaged_archives_lose_only_damaged_records(packed):
     assert sum(r["length"] for r in read) == sum(map(len, records)) and sum(bool(r["problem"]) for r in read) == 3
 
 
+def test_a_damaged_length_costs_no_more_than_reading_on():
+    records = [warc.record(k, "u", b"page %d" % k * 3000, None, "2020-01-01T00:00:00Z") for k in range(400)]
+    records[3] = re.sub(rb"Content-Length: \d+", b"Content-Length: 99999999", records[3], count=1)  # damaged on purpose for this test
+    read = []
+
+    class Source(io.BytesIO):
+        def read(self, size=-1):
+            read.append(size)
+            return super().read(size)
+
+    for max_record, found_in in ((1 << 28, 20), (1 << 20, 100)):
+        read.clear()
+        found = list(warc.read_records(Source(b"".join(records)), max_record))
+        assert [one["record_id"] for one in found if not one["problem"]] == [f"<urn:page:{k}>" for k in range(400) if k != 3]
+        assert sum(bool(one["problem"]) for one in found) == 1 and len(read) < found_in
+
+
 def test_damaged_record_in_a_member_of_several():
     records = [warc.record(k, "u", b"page %d" % k, None, "2020-01-01T00:00:00Z") for k in range(4)]
     records[1] = records[1].replace(b"page 1", b"pagX 1")  # damaged on purpose for this test
