@@ -2,6 +2,7 @@
 
 Each stage takes the documents that the one before it kept, and its result is written
 before the next one starts, so a lost executor or a later failure costs one stage at most.
+All columns of the documents pass through every stage.
 """
 
 from __future__ import annotations
@@ -10,13 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oenolytics.llm import decontamination, language_id, mixing, simhash, suffix_dedup
-from oenolytics.llm.common import saved
+from oenolytics.llm.common import set_aside
+from oenolytics.session import saved
+
+#: Bytes of a repeated passage: 50 words of five letters, spaces included.
+PASSAGE = 250
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that read like one of the languages in ``lang``; those without letters go."""
-    judged = language_id.identify(docs, language_id.fit_languages(docs))
-    return judged.where("accepted").select(*docs.columns)
+    docs, restored = set_aside(docs, "text", "lang")
+    return restored(language_id.identify(docs, language_id.fit_languages(docs)).where("accepted"))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,20 +30,23 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without the passages of 400 bytes or more that occur more than once."""
-    rest = suffix_dedup.remove_repeats(suffix_dedup.mark_repeats(docs, length=400))
-    return rest.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Texts without the passages of about 50 words or more that occur more than once."""
+    docs, restored = set_aside(docs, "text", "n_chars")
+    rest = suffix_dedup.remove_repeats(suffix_dedup.mark_repeats(docs, length=PASSAGE))
+    return restored(rest.withColumn("n_chars", F.length("text").cast("long")))
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item, not even with a fifth of its words changed."""
+    docs, restored = set_aside(docs, "text")
     marked = decontamination.add_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return marked.where("size(leaks) = 0").drop("leaks")
+    return restored(marked.where("size(leaks) = 0"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The training mix in playing order: sources weigh 5, 2, 1 in turn, and none plays over three times."""
-    return mixing.play(mixing.mix_sources(docs, played_only=True))
+    docs, restored = set_aside(docs, "doc_id", "text", "source")
+    return restored(mixing.play(mixing.mix_sources(docs, played_only=True)))
 
 
 STAGES = [
