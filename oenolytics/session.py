@@ -56,7 +56,7 @@ def saved(df: DataFrame, kind: str) -> DataFrame:
     broadcasts only what is small.
     """
     path = fresh_dir(df.sparkSession, kind)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
