@@ -19,7 +19,7 @@ def saved_by_key(df: DataFrame, key: str, kind: str) -> DataFrame:
     spark = df.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"{kind}_{uuid.uuid4().hex}"
-    writer = df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key)
+    writer = df.repartition(buckets, key).write.format("parquet").option("compression", "zstd").bucketBy(buckets, key)
     writer.option("path", fresh_dir(spark, kind)).saveAsTable(name)
     table = spark.table(name)
     table.schema  # resolved now, so the name is no longer needed; the files stay
