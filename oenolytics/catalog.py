@@ -8,12 +8,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from oenolytics.plans import (
-    classification, ingest, model_selection, notes, preparation, profiling, quality_checks, regression, same_wines, samples,
-    uncertainty,
+    classification, day_profiles, ingest, lab_scoring, missing_values, model_selection, notes, preparation, profiling, quality_checks,
+    regression, same_wines, samples, uncertainty, wine_groups,
 )
 from oenolytics.streaming import jobs as streaming
+from oenolytics.streaming import repeats, score_alarm
 
-JOB_MODULES = [profiling, preparation, classification, regression, model_selection, notes, ingest, samples, same_wines, uncertainty, quality_checks, streaming]
+JOB_MODULES = [
+    profiling, day_profiles, preparation, missing_values, classification, regression, model_selection, notes, ingest, samples, same_wines,
+    wine_groups, uncertainty, quality_checks, lab_scoring, streaming, repeats, score_alarm,
+]
 
 # Functions whose public name differs from the job name.
 RENAMED = {"union_cohorts_job": "union_cohorts"}

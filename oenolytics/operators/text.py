@@ -6,10 +6,12 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oenolytics.functions.text import drop_trailing_cr, split_tokens
+from oenolytics.session import saved
 
 
 def tokenize(lines: DataFrame, text: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -97,3 +99,25 @@ def signature_words(counts: DataFrame, group: str, k: int = 20) -> DataFrame:
     typical = rows.where((rest > 0) & (exact[0] * exact[1] > exact[2] * exact[3])).withColumn("score", score)
     order = Window.partitionBy(group).orderBy(F.desc("score"), "word")
     return typical.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(group, "rank", "word", "count", "score")
+
+
+def words_together(lines: DataFrame, one_in: int = 100, text: str = "value") -> DataFrame:
+    """Sets of two or more words that stand together in at least one of ``one_in`` notes: ``words``, ``n_notes``, ``lift``.
+
+    A note is a line with a word in it, and a word counts once per note. ``lift`` is how many times
+    more often the words meet than if each were spread over the notes by chance. Sets are
+    searched with frequent-pattern trees, dealt over the tasks by word.
+    """
+    words = F.array_distinct(F.array_remove(split_tokens(drop_trailing_cr(text)), ""))
+    notes = lines.select(words.alias("words")).where(F.size("words") > 0)
+    total = notes.count()
+    least = -(-total // one_in)
+    # Half a note below the limit, so that rounding the share can't move it.
+    share = (least - 0.5) / total if total else 1.0
+    found = FPGrowth(itemsCol="words", minSupport=share).fit(notes).freqItemsets.select(F.array_sort("items").alias("words"), "freq")
+    found = saved(found, "frequent_words")
+    alone = found.where(F.size("words") == 1).select(F.col("words")[0].alias("word"), (F.col("freq") / total).alias("share"))
+    sets = found.where(F.size("words") > 1)
+    shares = sets.select("words", "freq", F.explode("words").alias("word")).join(alone, "word").groupBy("words", "freq")
+    by_chance = F.aggregate(F.array_sort(F.collect_list("share")), F.lit(1.0), lambda a, b: a * b)
+    return shares.agg(by_chance.alias("chance")).select("words", F.col("freq").alias("n_notes"), (F.col("freq") / total / F.col("chance")).alias("lift"))

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +15,7 @@ from oenolytics.functions.labels import is_train, key_hash
 from oenolytics.operators import diagnostics as diag
 from oenolytics.operators import models as M
 from oenolytics.operators.features import complete_rows
+from oenolytics.operators.least_squares import overall_means, product_sums
 from oenolytics.operators.metrics import error_aggregates, positive_probability, roc_auc
 from oenolytics.plans.classification import TASTY, task_frame
 from oenolytics.plans.samples import correct_units
@@ -106,26 +105,13 @@ def _product_sums(rows: DataFrame, columns: list[str]) -> dict[tuple[str, bool],
     """Sums of products of all pairs of columns (the first is 1), by cohort and side.
 
     Columns are centred on their overall means, so that nearly constant ones keep their
-    precision. Tasks return one matrix per group; only their sum reaches the driver.
+    precision.
     """
-    means = rows.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in columns]).first()
+    means = overall_means(rows, columns)
     centred = rows.select("cohort", "trains", *[(F.col(c) - means[c]).alias(c) for c in columns])
-
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[tuple[str, bool], np.ndarray] = {}
-        for batch in batches:
-            for group, part in batch.groupby(["cohort", "trains"]):
-                values = np.column_stack([np.ones(len(part)), part[columns].to_numpy("float64")])
-                sums[group] = sums.get(group, 0) + values.T @ values
-        for (cohort, trains), products in sums.items():
-            yield pd.DataFrame({"cohort": cohort, "trains": trains, "place": range(products.size), "value": products.ravel()})
-
-    parts = centred.mapInPandas(multiply, "cohort string, trains boolean, place int, value double")
-    size = len(columns) + 1
-    found = {(c, t): np.zeros((size, size)) for c in (RED, WHITE) for t in (True, False)}
-    for r in parts.groupBy("cohort", "trains", "place").agg(F.sum("value").alias("value")).collect():
-        found[r["cohort"], r["trains"]].flat[r["place"]] = r["value"]
-    return found
+    found = product_sums(centred, {"cohort": "string", "trains": "boolean"}, columns)
+    nothing = np.zeros((len(columns) + 1,) * 2)
+    return {(c, t): found.get((c, t), nothing) for c in (RED, WHITE) for t in (True, False)}
 
 
 def _fit_line(products: np.ndarray, chosen: list[int]) -> np.ndarray:

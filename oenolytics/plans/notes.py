@@ -123,3 +123,27 @@ r AS (SELECT panel, word, a AS count,
 SELECT panel, CAST(row_number() OVER (PARTITION BY panel ORDER BY score DESC, word) AS INTEGER) AS rank, word, count, score
 FROM r QUALIFY rank <= 20
 """, ["score"])
+
+
+def words_used_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of words that tasters use together in at least 1% of the notes, and how much more often than by chance."""
+    return rounded(T.words_together(_read_notes(spark, data_dir)))
+
+
+WORDS_USED_TOGETHER_SQL = rounded_sql("""
+WITH RECURSIVE notes AS (
+  SELECT line_id, list_filter(string_split(CASE WHEN suffix(value, chr(13)) THEN value[1:-2] ELSE value END, ' '), lambda w: w <> '') AS words
+  FROM tasting_notes),
+total AS (SELECT count(*) AS n FROM notes WHERE len(words) > 0),
+uses AS (SELECT DISTINCT line_id, unnest(words) AS word FROM notes),
+frequent AS (
+  SELECT word, list(line_id) AS lines, count(*) / any_value(n) AS share FROM uses, total
+  GROUP BY word HAVING 100 * count(*) >= any_value(n)),
+sets AS (
+  SELECT [word] AS words, lines, share AS chance FROM frequent
+  UNION ALL
+  SELECT list_append(s.words, f.word), list_intersect(s.lines, f.lines), s.chance * f.share
+  FROM sets AS s JOIN frequent AS f ON f.word > s.words[-1], total
+  WHERE 100 * len(list_intersect(s.lines, f.lines)) >= n)
+SELECT words, len(lines) AS n_notes, len(lines) / n / chance AS lift FROM sets, total WHERE len(words) > 1
+""", ["lift"])

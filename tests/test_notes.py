@@ -19,6 +19,7 @@ JOBS = [
     (N.word_count_notes, N.WORD_COUNT_NOTES_SQL),
     (N.panel_signature_words, N.PANEL_SIGNATURE_WORDS_SQL),
     (N.write_word_counts, N.WRITE_WORD_COUNTS_SQL),
+    (N.words_used_together, N.WORDS_USED_TOGETHER_SQL),
 ]
 
 
@@ -75,3 +76,11 @@ def test_approx_top_words_error_bound(spark, sf_mid):
     for w, c in exact.items():
         if c > c100 + 0.001 * n:
             assert w in returned
+
+
+def test_words_together_just_at_the_limit(spark):
+    # 700 made-up notes: a and b meet in exactly 7 of them, b and c in 6.
+    notes = ["a b b"] * 7 + ["b c"] * 6 + ["x"] * 687 + ["", "  "]
+    found = T.words_together(spark.createDataFrame([(n,) for n in notes], "value string")).collect()
+    assert [(r["words"], r["n_notes"], r["lift"]) for r in found] == [(["a", "b"], 7, pytest.approx(700 / 13))]
+    assert T.words_together(spark.createDataFrame([("",)], "value string")).count() == 0

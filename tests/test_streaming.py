@@ -3,11 +3,13 @@
 import os
 import tempfile
 import time
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 
 from oenolytics.plans import ingest, notes, profiling
 from oenolytics.streaming import jobs as S
+from oenolytics.streaming import repeats, score_alarm
 from tests.compare import assert_rows_match, check_against_sql
 
 
@@ -113,3 +115,48 @@ def test_stream_keeps_only_recent_versions_it_wrote(spark, sf_small):
     got = S.word_count_stream(spark, live, f"{work}/t", f"{work}/c", files_per_batch=1)
     assert len(snapshots.committed_versions(spark, f"{work}/t")) <= 2
     check_against_sql(got, notes.WORD_COUNT_NOTES_SQL, sf_small)
+
+
+def shuffled_deliveries(sf_dir: str):
+    """Both cohorts' files in an order that makes some arrive late, half of them now and the rest on demand."""
+    sources, more = {}, []
+    for tag in ("red", "white"):
+        sources[tag], add_rest = staged(f"{sf_dir}/wine_{tag}.parquet", 6)
+        for i, name in enumerate(sorted(os.listdir(sources[tag]), reverse=True)):
+            os.utime(os.path.join(sources[tag], name), (time.time() - 5000 + i,) * 2)
+        more.append(add_rest)
+    return sources, lambda: [add() for add in more]
+
+
+def test_repeats_are_dropped_across_a_stop(spark, sf_small):
+    sources, add_rest = shuffled_deliveries(sf_small)
+    work = tempfile.mkdtemp(prefix="run-")
+    repeats.distinct_stream(spark, sources, f"{work}/t", f"{work}/c", files_per_batch=1)
+    add_rest()
+    for folder in sources.values():  # everything comes once more, most of it long forgotten
+        for name in sorted(os.listdir(folder)):
+            pq.write_table(pq.read_table(os.path.join(folder, name)), os.path.join(folder, f"again-{name}"))
+    got = repeats.distinct_stream(spark, sources, f"{work}/t", f"{work}/c", files_per_batch=2)
+    check_against_sql(got, repeats.STREAMING_DROP_REPEATS_SQL, sf_small, rel=0.0, abs_=0.0)
+    state = spark.read.format("statestore").load(f"{work}/c").select("key._at")
+    newest = got.agg({"received_at": "max"}).first()[0]
+    assert 0 < state.count() < got.count() / 10
+    assert state.selectExpr("min(_at)").first()[0] >= newest - timedelta(days=7)
+
+
+def test_laboratory_weeks_are_reported_and_corrected(spark, sf_mid):
+    sources, add_rest = shuffled_deliveries(sf_mid)
+    work = tempfile.mkdtemp(prefix="run-")
+    score_alarm.alarm_stream(spark, sources, f"{work}/t", f"{work}/c", files_per_batch=1)
+    add_rest()
+    got = score_alarm.alarm_stream(spark, sources, f"{work}/t", f"{work}/c", files_per_batch=1)
+    check_against_sql(got, score_alarm.STREAMING_LAB_SCORE_ALARM_SQL, sf_mid)
+    told = score_alarm.reports(spark, f"{work}/t")
+    last = got.agg({"week": "max"}).first()[0]
+    assert rows(told.orderBy(*told.columns)) == rows(got.where(got.week < last).orderBy(*told.columns))
+
+
+def test_a_shift_in_scoring_raises_an_alarm(spark):
+    weeks = [("red", "A", date(2025, 1, 6), 100, 550, 3050, None), ("red", "A", date(2025, 1, 13), 50, 350, 2462, None), ("red", "A", date(2025, 1, 20), 9, 54, 326, None)]
+    found = score_alarm.judge_weeks(spark.createDataFrame(weeks, score_alarm.WEEKS_SCHEMA)).orderBy("week").collect()
+    assert [(r["n_prior"], r["alarm"]) for r in found] == [(0, False), (100, True), (150, False)]
