@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+#: Most distinct values of an indexed column. They are all held by the driver and by every task.
+MAX_LEVELS = 100_000
+
 
 def numeric_columns(df: DataFrame) -> list[str]:
     """Names of the columns whose declared type is numeric, in table order."""
@@ -54,14 +57,24 @@ def frequency_indexer(input_col: str, output_col: str) -> StringIndexer:
     )
 
 
+def fit_frequency_index(rows: DataFrame, input_col: str, output_col: str, max_levels: int = MAX_LEVELS) -> StringIndexerModel:
+    """The frequency index of a column's non-null values, refused if there are more than ``max_levels`` different ones.
+
+    They are counted before any of them reaches the driver, so an id passed for a category fails with a clear error.
+    """
+    known = rows.filter(F.col(input_col).isNotNull())
+    if known.select(input_col).distinct().limit(max_levels + 1).count() > max_levels:
+        raise ValueError(f"{input_col} has more than {max_levels} different values, too many for an index")
+    return frequency_indexer(input_col, output_col).fit(known)
+
+
 def index_by_frequency(fit_on: DataFrame, apply_to: DataFrame, input_col: str, output_col: str) -> DataFrame:
     """Fit a frequency index on ``fit_on`` (nulls left out) and apply it to ``apply_to``.
 
     Numeric inputs are indexed by their string form, so a 0/1 flag indexes as
     '0' and '1': the more frequent value gets 0.0, a tie going to '0'.
     """
-    model = frequency_indexer(input_col, output_col).fit(fit_on.filter(F.col(input_col).isNotNull()))
-    return model.transform(apply_to)
+    return fit_frequency_index(fit_on, input_col, output_col).transform(apply_to)
 
 
 def one_hot(df: DataFrame, index_col: str, output_col: str, drop_last: bool = True) -> DataFrame:

@@ -174,7 +174,7 @@ def one_hot_lab_code(spark: SparkSession, data_dir: str) -> DataFrame:
     white = read_cohort(spark, data_dir, WHITE).select(
         "sample_id", "measured_at", clean_lab_code("lab_code").alias("lab")
     ).filter(F.col("lab").isNotNull())
-    indexer = feat.frequency_indexer("lab", "lab_index").fit(white)
+    indexer = feat.fit_frequency_index(white, "lab", "lab_index")
     encoded = feat.one_hot_array(indexer.transform(white), "lab_index", "lab_vector", len(indexer.labels))
     return encoded.select("sample_id", "measured_at", "lab", "lab_index", "lab_vector")
 

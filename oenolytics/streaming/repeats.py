@@ -27,7 +27,7 @@ def distinct_stream(spark: SparkSession, sources: dict[str, str], root: str, che
 
     The stream remembers the keys of measurements received in the last 7 days before the newest.
     A row that it doesn't let through is a repeat or came late; only these rows are
-    looked up in the table, on the days on which they were received. Copies are
+    looked up in the table, in the months in which they were received. Copies are
     equal in every column, so a copy of a forgotten measurement is itself late.
     """
     rows = cohort_streams(spark, sources, files_per_batch).select(*MEASURED_SCHEMA.names)
@@ -37,15 +37,15 @@ def distinct_stream(spark: SparkSession, sources: dict[str, str], root: str, che
     def write(batch: DataFrame, epoch_id: int) -> None:
         rest = [c for c in batch.columns if c not in KEYS]
         once = batch.groupBy(*KEYS).agg(F.max(F.struct("_fresh", *[c for c in rest if c != "_fresh"])).alias("_row"))
-        arrived = once.select(*KEYS, "_row.*").withColumn("received_on", F.to_date("received_at")).persist()
+        arrived = once.select(*KEYS, "_row.*").withColumn("received_in", F.trunc(F.to_date("received_at"), "month")).persist()
         try:
             held_back = arrived.where("not _fresh")
-            days = [r[0] for r in held_back.select("received_on").distinct().collect()]
-            late = held_back.join(_passed(batch.sparkSession, root, epoch_id).where(F.col("received_on").isin(days)), KEYS, "left_anti")
-            passed = arrived.where("_fresh").unionByName(late) if days else arrived
-            # A task writes few days, and a day with many rows is shared by several tasks.
-            dealt = passed.select(*MEASURED_SCHEMA.names, "received_on").repartitionByRange("received_on", "sample_id")
-            snapshots.write_version(dealt, root, epoch_id, partition_by=["received_on"])
+            months = [r[0] for r in held_back.select("received_in").distinct().collect()]
+            late = held_back.join(_passed(batch.sparkSession, root, epoch_id).where(F.col("received_in").isin(months)), KEYS, "left_anti")
+            passed = arrived.where("_fresh").unionByName(late) if months else arrived
+            # A task writes few months, and one with many rows is shared by several tasks.
+            dealt = passed.select(*MEASURED_SCHEMA.names, "received_in").repartitionByRange("received_in", "sample_id")
+            snapshots.write_version(dealt, root, epoch_id, partition_by=["received_in"])
         finally:
             arrived.unpersist()
 
@@ -56,7 +56,7 @@ def distinct_stream(spark: SparkSession, sources: dict[str, str], root: str, che
 def _passed(spark: SparkSession, root: str, below: int | None = None) -> DataFrame:
     """Measurements passed on so far, or before a batch."""
     versions = snapshots.committed_versions(spark, root, folded=False, below=below)
-    return snapshots.read_versions(spark, root, StructType([*MEASURED_SCHEMA]).add("received_on", "date"), versions)
+    return snapshots.read_versions(spark, root, StructType([*MEASURED_SCHEMA]).add("received_in", "date"), versions)
 
 
 def streaming_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,3 +83,10 @@ def test_one_hot_with_a_single_level_gives_empty_vectors(spark):
     model = feat.frequency_indexer("lab", "i").fit(two)
     got = {r["lab"]: r["v"] for r in feat.one_hot_array(model.transform(two), "i", "v", 2).collect()}
     assert got == {"A": [1.0], "B": [0.0]}
+
+
+def test_an_index_of_too_many_values_is_refused(spark):
+    ids = spark.range(50).selectExpr("id % 12 AS code")
+    assert len(feat.fit_frequency_index(ids, "code", "i", max_levels=12).labels) == 12
+    with pytest.raises(ValueError, match="more than 11 different values"):
+        feat.fit_frequency_index(ids, "code", "i", max_levels=11)
