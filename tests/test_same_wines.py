@@ -4,6 +4,7 @@ import random
 
 from oenolytics.columns import MEASUREMENTS
 from oenolytics.operators.components import linked_groups
+from oenolytics.operators.similarity import candidate_pairs
 from oenolytics.plans import same_wines
 from tests.compare import check_against_sql
 
@@ -44,3 +45,15 @@ def test_long_chains_and_stars_are_one_group(spark):
     links = [(i, i + 1) for i in range(200)] + [(500, i) for i in range(501, 600)] + [(700, 700)]
     found = linked_groups(spark.createDataFrame(links, "a long, b long")).collect()
     assert sorted(map(tuple, found)) == [(i, 0) for i in range(201)] + [(i, 500) for i in range(500, 600)] + [(700, 700)]
+
+
+def test_rows_with_gaps_meet_few_others(spark):
+    chance = random.Random(8)
+    rows = [("red", i, [chance.lognormvariate(1, 0.4) for _ in range(11)], 11) for i in range(6000)]
+    for i in range(0, 6000, 2):
+        rows[i][2][chance.randrange(11)] = None
+        rows[i] = (*rows[i][:3], 10)
+    twin = [None if x is None else x * 1.005 for x in rows[0][2]]
+    table = spark.createDataFrame([*rows, ("red", 6000, twin, 10)], "cohort string, id long, values array<double>, present int")
+    found = {(r["a"], r["b"]) for r in candidate_pairs(table, "id", "cohort", 11, 0.01, 9).collect()}
+    assert {(0, 6000), (6000, 0)} <= found and len(found) < 1500
