@@ -23,6 +23,7 @@ SEED = 2018
 
 #: Session settings: partitions of a learning frame, and fits of one job that run side by side.
 PARTITIONS_SETTING, DEFAULT_PARTITIONS = "oenolytics.learning.partitions", 16
+PARTITION_ROWS = 500_000  # larger tables get more partitions than the default
 PARALLEL_FITS_SETTING, DEFAULT_PARALLEL_FITS = "oenolytics.learning.parallelFits", 2
 
 CLASSIFIER_KINDS = ["logistic", "tree", "forest", "gbt"]
@@ -90,12 +91,12 @@ def learning_frame(
     positive class); the split comes from the key's hash, not from row order.
 
     Rows are dealt by the hash of ``sample_id`` and sorted, so that samples and
-    split points of tree models don't depend on how the input was stored. The
-    number of partitions comes from ``oenolytics.learning.partitions`` (16); on
-    large data set it to a multiple of the cluster's cores, and keep it for
-    fits that must be comparable.
+    split points of tree models don't depend on how the input was stored. There are
+    16 partitions, or more where each would hold over ``PARTITION_ROWS`` rows, so that no
+    task's share grows with the table. ``oenolytics.learning.partitions`` sets another
+    number; keep it for fits that must be comparable.
     """
-    parts = int(stacked.sparkSession.conf.get(PARTITIONS_SETTING, str(DEFAULT_PARTITIONS)))
+    parts = int(stacked.sparkSession.conf.get(PARTITIONS_SETTING, None) or max(DEFAULT_PARTITIONS, -(-stacked.count() // PARTITION_ROWS)))
     dealt = complete_rows(stacked, list(required)).repartition(parts, "sample_id")
     rows = dealt.sortWithinPartitions("cohort", "sample_id", "measured_at").select(
         *keep, split_side().alias("split"), label.cast("double").alias("label"), *features

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from oenolytics.columns import MEASUREMENTS, PROFILED, QUALITY
 from oenolytics.operators import models as M
 from oenolytics.operators.features import assemble
 from oenolytics.operators.metrics import roc_auc, with_positive_share
@@ -218,3 +219,11 @@ def test_concurrent_fits_keep_order_and_raise_failures(spark):
 
     with pytest.raises(ValueError, match="no rows"):
         M.run_concurrently(spark, {"ok": 1, "bad": 2}, fail)
+
+
+def test_large_learning_frames_get_more_partitions(spark, monkeypatch):
+    rows = spark.range(2000).selectExpr("id AS sample_id", "'red' AS cohort", "id AS measured_at", *[f"double(id) AS {c}" for c in PROFILED])
+    assert M.learning_frame(rows, MEASUREMENTS, F.col(QUALITY)).rdd.getNumPartitions() == 16
+    monkeypatch.setattr(M, "PARTITION_ROWS", 100)
+    frame = M.learning_frame(rows, MEASUREMENTS, F.col(QUALITY))
+    assert frame.rdd.getNumPartitions() == 20 and frame.count() == 2000
