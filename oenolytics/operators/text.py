@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.ml.fpm import FPGrowth
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oenolytics.functions.text import drop_trailing_cr, split_tokens
-from oenolytics.session import saved
 
 
 def tokenize(lines: DataFrame, text: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -101,23 +104,78 @@ def signature_words(counts: DataFrame, group: str, k: int = 20) -> DataFrame:
     return typical.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(group, "rank", "word", "count", "score")
 
 
+def _packed_notes(known: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns arrays of words into one block per batch: a row of bits per known word, a bit per note."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = pa.array(known, pa.string())
+        for batch in batches:
+            notes = batch.column(0)
+            word = pc.index_in(notes.flatten(), value_set=wanted)
+            found = word.is_valid().to_numpy(zero_copy_only=False)
+            stands = np.zeros((len(known), -(-len(notes) // 64) * 64), bool)
+            stands[word.drop_null().to_numpy(), pc.list_parent_indices(notes).to_numpy()[found]] = True
+            yield pa.RecordBatch.from_pydict({"notes": [np.packbits(stands, axis=1).tobytes()]})
+
+    return run
+
+
+def _longer_sets(sets: list[tuple[int, ...]]) -> list[tuple[tuple[int, ...], list[int]]]:
+    """Each set with the later words that may join it, because every smaller set within the result is among ``sets``."""
+    known, last = set(sets), defaultdict(list)
+    for s in sorted(sets):
+        last[s[:-1]].append(s[-1])
+    joined = [(s, [w for w in last[s[:-1]] if w > s[-1] and all((*s[:i], *s[i + 1:], w) in known for i in range(len(s) - 1))]) for s in sets]
+    return [(s, words) for s, words in joined if words]
+
+
+def _count_sets(packed: DataFrame, n_words: int, tried: list[tuple[tuple[int, ...], list[int]]]) -> DataFrame:
+    """Notes (``n``) with all words of each tried set, by the set's ``place`` in the order of ``tried``."""
+    ends = np.cumsum([len(words) for _, words in tried])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(ends[-1], np.int64)
+        for block in (b for batch in batches for b in batch.column(0)):
+            bits = np.frombuffer(block.as_buffer(), np.uint64).reshape(n_words, -1)
+            for (s, words), end in zip(tried, ends):
+                together = np.bitwise_and.reduce(bits[list(s)], axis=0)
+                counts[end - len(words):end] += np.bitwise_count(bits[words] & together).sum(axis=1, dtype=np.int64)
+        place = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"place": place.astype(np.int64), "n": counts[place]})
+
+    return packed.mapInArrow(run, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n"))
+
+
 def words_together(lines: DataFrame, one_in: int = 100, text: str = "value") -> DataFrame:
     """Sets of two or more words that stand together in at least one of ``one_in`` notes: ``words``, ``n_notes``, ``lift``.
 
     A note is a line with a word in it, and a word counts once per note. ``lift`` is how many times
-    more often the words meet than if each were spread over the notes by chance. Sets are
-    searched with frequent-pattern trees, dealt over the tasks by word.
+    more often the words meet than if each were spread over the notes by chance. Sets grow by a word
+    at a time: every task counts the sets in question in its own notes, kept as bits, and only sets that are
+    frequent everywhere grow further. The driver holds the frequent sets, not the notes.
     """
-    words = F.array_distinct(F.array_remove(split_tokens(drop_trailing_cr(text)), ""))
+    spark = lines.sparkSession
+    words = F.array_remove(split_tokens(drop_trailing_cr(text)), "")
     notes = lines.select(words.alias("words")).where(F.size("words") > 0)
     total = notes.count()
     least = -(-total // one_in)
-    # Half a note below the limit, so that rounding the share can't move it.
-    share = (least - 0.5) / total if total else 1.0
-    found = FPGrowth(itemsCol="words", minSupport=share).fit(notes).freqItemsets.select(F.array_sort("items").alias("words"), "freq")
-    found = saved(found, "frequent_words")
-    alone = found.where(F.size("words") == 1).select(F.col("words")[0].alias("word"), (F.col("freq") / total).alias("share"))
-    sets = found.where(F.size("words") > 1)
-    shares = sets.select("words", "freq", F.explode("words").alias("word")).join(alone, "word").groupBy("words", "freq")
-    by_chance = F.aggregate(F.array_sort(F.collect_list("share")), F.lit(1.0), lambda a, b: a * b)
-    return shares.agg(by_chance.alias("chance")).select("words", F.col("freq").alias("n_notes"), (F.col("freq") / total / F.col("chance")).alias("lift"))
+    alone = notes.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count().where(F.col("count") >= least)
+    uses = dict(sorted((r["word"], r["count"]) for r in alone.collect()))
+    known = list(uses)
+    packed = notes.mapInArrow(_packed_notes(known), "notes binary").persist(StorageLevel.MEMORY_AND_DISK)
+    found: dict[tuple[int, ...], int] = {}
+    try:
+        tried = _longer_sets([(i,) for i in range(len(known))])
+        while tried:
+            sets = [(*s, w) for s, added in tried for w in added]
+            frequent = {sets[r["place"]]: r["n"] for r in _count_sets(packed, len(known), tried).where(F.col("n") >= least).collect()}
+            found |= frequent
+            tried = _longer_sets(list(frequent))
+    finally:
+        packed.unpersist()
+
+    def lift(s: tuple[int, ...], n: int) -> float:
+        return n / total / math.prod(sorted(uses[known[i]] / total for i in s))
+
+    rows = [([known[i] for i in s], n, lift(s, n)) for s, n in found.items()]
+    return spark.createDataFrame(rows, "words array<string>, n_notes bigint, lift double")

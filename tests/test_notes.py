@@ -1,8 +1,10 @@
 """Text jobs against reference SQL, golden tokenization and the sketch's error bound."""
 
 import os
+import random
 import tempfile
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -84,3 +86,21 @@ def test_words_together_just_at_the_limit(spark):
     found = T.words_together(spark.createDataFrame([(n,) for n in notes], "value string")).collect()
     assert [(r["words"], r["n_notes"], r["lift"]) for r in found] == [(["a", "b"], 7, pytest.approx(700 / 13))]
     assert T.words_together(spark.createDataFrame([("",)], "value string")).count() == 0
+
+
+def test_words_together_equal_a_plain_count_of_every_set(spark):
+    # Made-up notes in which any of 12 words may meet.
+    chance = random.Random(4)
+    notes = [chance.sample("abcdefghijkl", chance.randint(1, 7)) for _ in range(3000)]
+    lines = spark.createDataFrame([(" ".join(n),) for n in notes], "value string").repartition(7)
+    expected = Counter(s for n in notes for k in range(2, 8) for s in combinations(sorted(n), k))
+    found = {tuple(r["words"]): r["n_notes"] for r in T.words_together(lines).collect()}
+    assert found == {s: n for s, n in expected.items() if n >= 30}
+
+
+def test_a_pass_over_the_notes_reads_a_bit_per_note_and_word_and_returns_a_row_per_set(spark):
+    notes = spark.createDataFrame([(["a", "b", "b", "x"],), (["b", "c"],)] * 3200, "words array<string>").coalesce(1)
+    packed = notes.mapInArrow(T._packed_notes(["a", "b", "c"]), "notes binary")
+    assert sum(len(r["notes"]) for r in packed.collect()) == 3 * 6400 / 8
+    counted = T._count_sets(packed, 3, [((0,), [1, 2]), ((1,), [2])])
+    assert sorted(map(tuple, counted.collect())) == [(0, 3200), (2, 3200)]
