@@ -103,3 +103,10 @@ def test_nine_in_ten_scores_lie_in_their_range(spark, sf_mid):
     assert job.main.where(F.col(QUALITY).isNull()).count() > 0
     for r in job.main.where("sample_id % 50 = 0").collect():
         assert (r["low"], r["high"]) == (r["prediction"] - widths[r["cohort"]], r["prediction"] + widths[r["cohort"]])
+
+
+def test_weights_count_the_steps_below_all_bits_of_a_hash(monkeypatch):
+    edges = np.concatenate([np.array(bootstrap._STEPS, np.uint64) + np.uint64(d) for d in (2**64 - 1, 0, 1)])
+    monkeypatch.setattr(bootstrap, "_mixed", lambda x: np.broadcast_to(edges, (len(x), len(edges))) if x.ndim == 2 else x)
+    expected = [sum(int(bits) >= int(step) for step in bootstrap._STEPS) for bits in edges]
+    assert bootstrap.weights(np.arange(3), len(edges))[:, 1:].tolist() == [expected] * 3
