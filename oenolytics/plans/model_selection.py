@@ -14,6 +14,7 @@ from oenolytics.columns import MEASUREMENTS, POOLED, PROFILED, QUALITY, RED, WHI
 from oenolytics.functions.labels import is_train, key_hash
 from oenolytics.operators import diagnostics as diag
 from oenolytics.operators import models as M
+from oenolytics.operators.boosting import Fit, Trees, boosted_trees
 from oenolytics.operators.features import complete_rows
 from oenolytics.operators.least_squares import overall_means, product_sums
 from oenolytics.operators.metrics import error_aggregates, positive_probability, roc_auc
@@ -24,12 +25,17 @@ from oenolytics.sources.tables import read_cohorts, stack_cohorts
 
 FOLDS = 3
 DEPTHS = [3, 5, 7]
+DEPTH = 5  # of the trees that predict the score
 
 
 def _quarter(time: str) -> Column:
     return F.trunc(F.col(time).cast("date"), "quarter")
 
 
+def _quarter_number(first_day: date) -> int:
+    return 4 * first_day.year + (first_day.month + 2) // 3
+
+
 def backtest_quality_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of boosted trees on each quarter's samples, fitted on what had arrived before the quarter.
 
@@ -51,12 +57,15 @@ def backtest_quality_model(spark: SparkSession, data_dir: str) -> DataFrame:
                 error = test["squares"] / test["n"] - 2 * mean * test["total"] / test["n"] + mean * mean
                 baselines[test["quarter"]] = (n_train, test["n"], math.sqrt(max(error, 0.0)))
 
-        def test_error(quarter: date, _) -> float:
-            model = M.regressor("gbt").fit(frame.where(_quarter("received_at") < F.lit(quarter)))
-            scored = model.transform(frame.where(_quarter("measured_at") == F.lit(quarter)))
-            return scored.agg(*error_aggregates("label", "prediction")).first()["rmse"]
+        earlier = {q: frozenset(_quarter_number(r["quarter"]) for r in arrived if r["quarter"] < q) for q in baselines}
+        grouped = frame.select((4 * F.year("received_at") + F.quarter("received_at")).alias("group"), "label", "features")
+        models = boosted_trees(grouped, {q: Fit(known, DEPTH) for q, known in earlier.items()}, seed=M.SEED) if earlier else {}
+
+        def test_error(quarter: date, model: Trees) -> float:
+            tested = frame.where(_quarter("measured_at") == F.lit(quarter))
+            return tested.select("label", model.score(F.col("features")).alias("prediction")).agg(*error_aggregates("label", "prediction")).first()["rmse"]
 
-        errors = M.run_concurrently(spark, baselines, test_error)
+        errors = M.run_concurrently(spark, models, test_error)
     finally:
         frame.unpersist()
     fields = [("quarter", "date"), ("n_train", "bigint"), ("n_test", "bigint"), ("mean_rmse", "double"), ("test_rmse", "double")]
