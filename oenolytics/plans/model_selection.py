@@ -85,25 +85,22 @@ def tune_tasty_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         sizes = [sum(n for (side, _), n in counts.items() if side == wanted) for wanted in ("train", "test")]
         train = frame.where("split = 'train'")
 
-        def fit(depth: int, rows: DataFrame) -> GBTClassificationModel:
-            return M.classifier("gbt").setMaxDepth(depth).fit(rows)
+        folds = {(d, k): Fit(frozenset(range(FOLDS)) - {k}, d) for d in DEPTHS for k in range(FOLDS)}
+        models = boosted_trees(train.select(F.col("fold").cast("int").alias("group"), "label", "features"), folds, logistic=True, seed=M.SEED)
 
-        def auc(model: GBTClassificationModel, rows: DataFrame) -> float | None:
-            return roc_auc(model.transform(rows).select("label", positive_probability().alias("p1")), "p1")
+        def fold_auc(key: tuple[int, int], model: Trees) -> float | None:
+            return roc_auc(train.where(F.col("fold") == key[1]).select("label", model.score(F.col("features")).alias("score")), "score")
 
-        def fold_auc(key: tuple[int, int], _) -> float | None:
-            depth, fold = key
-            return auc(fit(depth, train.where(F.col("fold") != fold)), train.where(F.col("fold") == fold))
-
-        found = M.run_concurrently(spark, {(d, k): None for d in DEPTHS for k in range(FOLDS)}, fold_auc)
+        found = M.run_concurrently(spark, models, fold_auc)
         means = {}
         for depth in DEPTHS:
             known = [found[depth, k] for k in range(FOLDS) if found[depth, k] is not None]
             means[depth] = sum(known) / len(known) if known else None
         best = max(DEPTHS, key=lambda d: (means[d] is not None, means[d] or 0.0, -d))
         path = fresh_dir(spark, "tasty_classifier")
-        fit(best, train).save(path)
-        test_auc = auc(GBTClassificationModel.load(path), frame.where("split = 'test'"))
+        M.classifier("gbt").setMaxDepth(best).fit(train).save(path)
+        tested = GBTClassificationModel.load(path).transform(frame.where("split = 'test'"))
+        test_auc = roc_auc(tested.select("label", positive_probability().alias("p1")), "p1")
     finally:
         frame.unpersist()
     fields = [("depth", "int"), ("n_train", "bigint"), ("n_test", "bigint"), ("cv_auc", "double"), ("chosen", "boolean"), ("test_auc", "double")]
