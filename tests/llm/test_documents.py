@@ -140,6 +140,33 @@ def test_repeated_passages_equal_brute_force(docs, none, crowd_bytes):
     assert suffix_dedup.remove_repeats(suffix_dedup.mark_repeats(none)).count() == 0
 
 
+def test_a_very_frequent_string_is_split_between_tasks(spark):
+    length = 60
+    words = [" ".join(f"{i}w{k}" for k in range(30)) for i in range(100)]
+    texts = [w + "-" * 1_000 + w[::-1] for w in words]  # one string 941 times in each
+    parts = spark.createDataFrame([(1, i, 1, t.encode()) for i, t in enumerate(texts)], "anchor long, checksum long, copies long, bytes binary")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.files.maxPartitionBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        ranges = suffix_dedup._count_strings(parts.repartition(8), length)
+        found = {r.checksum: (r.low, r.high) for r in ranges.collect()}
+        assert "skew=true" in ranges._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    seen = collections.Counter(t[i:i + length] for t in texts for i in range(len(t) - length + 1))
+    for i, text in enumerate(texts):
+        again = [at for at in range(len(text) - length + 1) if seen[text[at:at + length]] > 1]
+        assert found[i] == (again[0], again[-1] + 1)
+
+
 def test_benchmark_leaks(spark, docs, none):
     items = spark.createDataFrame([(1, prose("yy", 30)), (2, prose("yy", 12)), (3, None), (4, "?!")], "item_id long, text string")
     texts = {r.item_id: r.text for r in items.collect()}
