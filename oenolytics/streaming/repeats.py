@@ -29,12 +29,17 @@ def distinct_stream(spark: SparkSession, sources: dict[str, str], root: str, che
     A row that it doesn't let through is a repeat or came late; only these rows are
     looked up in the table, in the months in which they were received. Copies are
     equal in every column, so a copy of a forgotten measurement is itself late.
+    Rows are read and dealt by key once, for the stream's memory and for the
+    comparison with what it lets through.
     """
-    rows = cohort_streams(spark, sources, files_per_batch).select(*MEASURED_SCHEMA.names)
-    fresh = rows.withColumn("_at", _instant("received_at")).withWatermark("_at", REMEMBERED).dropDuplicates([*KEYS, "_at"])
-    both = fresh.drop("_at").withColumn("_fresh", F.lit(True)).unionByName(rows.withColumn("_fresh", F.lit(False)))
+    rows = cohort_streams(spark, sources, files_per_batch).select(*MEASURED_SCHEMA.names, _instant("received_at").alias("_at"))
+    dealt = rows.withWatermark("_at", REMEMBERED).repartition(*KEYS, "_at")
+    fresh = dealt.dropDuplicates([*KEYS, "_at"])
+    both = fresh.withColumn("_fresh", F.lit(True)).unionByName(dealt.withColumn("_fresh", F.lit(False))).drop("_at")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
+        if epoch_id == 0:  # Nothing came before, so only rows from before 1970, where the watermark starts, can be late.
+            batch = batch.where("_fresh or received_at <= timestamp_ntz '1970-01-01 00:00:00'")
         rest = [c for c in batch.columns if c not in KEYS]
         once = batch.groupBy(*KEYS).agg(F.max(F.struct("_fresh", *[c for c in rest if c != "_fresh"])).alias("_row"))
         arrived = once.select(*KEYS, "_row.*").withColumn("received_in", F.trunc(F.to_date("received_at"), "month")).persist()

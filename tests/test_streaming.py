@@ -3,8 +3,9 @@
 import os
 import tempfile
 import time
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from oenolytics.plans import ingest, notes, profiling
@@ -144,6 +145,39 @@ def test_repeats_are_dropped_across_a_stop(spark, sf_small):
     assert state.selectExpr("min(_at)").first()[0] >= newest - timedelta(days=7)
 
 
+def test_deliveries_are_read_once(spark, sf_small, monkeypatch, capsys):
+    def run_and_explain(writer, checkpoint):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+        query.explain()
+
+    monkeypatch.setattr(repeats, "run_to_end", run_and_explain)
+    no_data_batches = "spark.sql.streaming.noDataMicroBatches.enabled"  # their plans have no scans
+    spark.conf.set(no_data_batches, "false")
+    try:
+        repeats.streaming_drop_repeats(spark, sf_small)
+    finally:
+        spark.conf.unset(no_data_batches)
+    assert capsys.readouterr().out.count("FileScan parquet") == 2
+
+
+def test_odd_deliveries_pass_once(spark, sf_small):
+    tables = {}
+    for tag, name in (("red", "wine_red"), ("white", "wine_white")):
+        some = pq.read_table(f"{sf_small}/{name}.parquet").slice(0, 6).to_pylist()
+        for i, row in enumerate(some):  # made up: received before 1970, never, or without any key
+            row["sample_id"] = i
+            row["received_at"] = [datetime(1969, 12, 31), datetime(1970, 1, 1), None, row["received_at"], row["received_at"], None][i]
+            if i > 3:
+                row.update(sample_id=None, measured_at=None)
+        tables[tag] = tempfile.mkdtemp(prefix="run-")
+        schema = pq.read_schema(f"{sf_small}/{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(some + some, schema), os.path.join(tables[tag], "part-0.parquet"))
+    work = tempfile.mkdtemp(prefix="run-")
+    got = repeats.distinct_stream(spark, tables, f"{work}/t", f"{work}/c")
+    assert got.groupBy("cohort", "sample_id").count().where("count = 1").count() == got.count() == 10
+
+
 def test_laboratory_weeks_are_reported_and_corrected(spark, sf_mid):
     sources, add_rest = shuffled_deliveries(sf_mid)
     work = tempfile.mkdtemp(prefix="run-")
